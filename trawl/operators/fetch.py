@@ -102,55 +102,70 @@ def resolve_redirects(urls_df: DataFrame, responses: DataFrame,
     """url, final_url, final_status, chain, hops, error for each distinct URL of ``urls_df``.
 
     Each hop is one join of the still-redirecting URLs with the URLs' latest
-    captures; URLs leave the loop as soon as they stop, so later hops only carry
-    the redirecting minority.  At most ``max_hops`` + 1 joins.
+    captures.  A hop's result is written to the work folder before the next
+    one starts, so every hop is a short plan, and the loop stops as soon as no
+    URL is still redirecting; later hops only carry the redirecting minority.
     """
+    from trawl.session import new_location
+    spark = urls_df.sparkSession
     captures = latest_capture(responses).select(
         F.col("url").alias("_cap_url"), F.col("status").alias("_status"),
         F.col("location").alias("_location"), F.col("error").alias("_error"))
     active = urls_df.select("url").distinct().select(
         "url", F.col("url").alias("current"), F.array().cast("array<string>").alias("chain"))
-    finished = []
+    done_parts = []
     for hop in range(max_hops + 1):
         if hop == max_hops:
-            finished.append(active.select(
+            done_parts.append(active.select(
                 "url", F.col("current").alias("final_url"), F.lit(0).alias("final_status"),
-                "chain", F.lit(TOO_MANY_REDIRECTS).alias("error")))
+                "chain", F.lit(TOO_MANY_REDIRECTS).alias("error"), F.lit(False).alias("_follow")))
             break
-        j = active.join(captures, F.col("current") == F.col("_cap_url"), "left")
-        j = (j.withColumn("_loc_parts", urls.parse(urls.trim_link(F.col("_location"))))
-             .withColumn("_cur_parts", urls.parse(F.col("current"))))
-        j = j.withColumn("_resolved_parts", urls.resolve(F.col("_loc_parts"), F.col("_cur_parts")))
-        j = urls.fence(j.withColumn("_resolved", urls.assemble(F.col("_resolved_parts")))
-                       .drop("_loc_parts", "_cur_parts", "_resolved_parts"), "_resolved")
-        status = F.col("_status")
-        is_redirect = status.between(300, 399)
-        no_location = F.col("_location").isNull() | (F.col("_location") == "")
-        loop = (F.col("_resolved") == F.col("current")) | F.array_contains("chain", F.col("_resolved"))
-        outcome = (F.when(F.col("_cap_url").isNull(), F.lit("not_captured"))
-                   .when(status == 0, F.lit("network"))
-                   .when(is_redirect & no_location, F.lit("no_location"))
-                   .when(is_redirect & F.col("_resolved").isNull(), F.lit("invalid"))
-                   .when(is_redirect & loop, F.lit("loop"))
-                   .when(is_redirect, F.lit("follow"))
-                   .otherwise(F.lit("final")))
-        j = j.withColumn("_outcome", outcome)
-        stop = j.filter(F.col("_outcome") != "follow").select(
-            "url", F.col("current").alias("final_url"),
-            F.when(F.col("_outcome") == "invalid", F.lit(0)).otherwise(status).alias("final_status"),
-            "chain",
-            (F.when(F.col("_outcome") == "not_captured", F.lit(NOT_CAPTURED))
-             .when(F.col("_outcome") == "network", F.col("_error"))
-             .when(F.col("_outcome") == "no_location", F.lit(NO_LOCATION))
-             .when(F.col("_outcome") == "invalid", F.lit(INVALID_LOCATION))
-             .when(F.col("_outcome") == "loop", F.concat(F.lit(LOOP_PREFIX), F.col("_resolved")))
-             ).alias("error"))
-        finished.append(stop)
-        active = j.filter(F.col("_outcome") == "follow").select(
-            "url", F.col("_resolved").alias("current"),
-            F.concat("chain", F.array(F.col("current"))).alias("chain"))
-    out = finished[0]
-    for part in finished[1:]:
+        step = _redirect_hop(active, captures)
+        location = new_location(spark, "redirect_hop")
+        step.write.mode("overwrite").parquet(location)
+        step = spark.read.parquet(location)
+        done_parts.append(step.filter(~F.col("_follow")))
+        active = step.filter(F.col("_follow")).select(
+            "url", F.col("final_url").alias("current"), "chain")
+        if active.isEmpty():
+            break
+    out = done_parts[0]
+    for part in done_parts[1:]:
         out = out.unionByName(part)
     return out.select("url", "final_url", F.col("final_status").cast("int").alias("final_status"),
                       "chain", F.size("chain").cast("int").alias("hops"), "error")
+
+
+def _redirect_hop(active: DataFrame, captures: DataFrame) -> DataFrame:
+    """One redirect step: stopped rows keep their result; following rows carry the next URL
+    in ``final_url`` with the current one appended to ``chain``."""
+    j = active.join(captures, F.col("current") == F.col("_cap_url"), "left")
+    j = (j.withColumn("_loc_parts", urls.parse(urls.trim_link(F.col("_location"))))
+         .withColumn("_cur_parts", urls.parse(F.col("current"))))
+    j = j.withColumn("_resolved_parts", urls.resolve(F.col("_loc_parts"), F.col("_cur_parts")))
+    j = urls.fence(j.withColumn("_resolved", urls.assemble(F.col("_resolved_parts")))
+                   .drop("_loc_parts", "_cur_parts", "_resolved_parts"), "_resolved")
+    status = F.col("_status")
+    is_redirect = status.between(300, 399)
+    no_location = F.col("_location").isNull() | (F.col("_location") == "")
+    loop = (F.col("_resolved") == F.col("current")) | F.array_contains("chain", F.col("_resolved"))
+    outcome = (F.when(F.col("_cap_url").isNull(), F.lit("not_captured"))
+               .when(status == 0, F.lit("network"))
+               .when(is_redirect & no_location, F.lit("no_location"))
+               .when(is_redirect & F.col("_resolved").isNull(), F.lit("invalid"))
+               .when(is_redirect & loop, F.lit("loop"))
+               .when(is_redirect, F.lit("follow"))
+               .otherwise(F.lit("final")))
+    j = j.withColumn("_outcome", outcome)
+    follow = F.col("_outcome") == "follow"
+    error = (F.when(F.col("_outcome") == "not_captured", F.lit(NOT_CAPTURED))
+             .when(F.col("_outcome") == "network", F.col("_error"))
+             .when(F.col("_outcome") == "no_location", F.lit(NO_LOCATION))
+             .when(F.col("_outcome") == "invalid", F.lit(INVALID_LOCATION))
+             .when(F.col("_outcome") == "loop", F.concat(F.lit(LOOP_PREFIX), F.col("_resolved"))))
+    return j.select(
+        "url",
+        F.when(follow, F.col("_resolved")).otherwise(F.col("current")).alias("final_url"),
+        F.when(F.col("_outcome") == "invalid", F.lit(0)).otherwise(status).alias("final_status"),
+        F.when(follow, F.concat("chain", F.array(F.col("current")))).otherwise(F.col("chain")).alias("chain"),
+        error.alias("error"), follow.alias("_follow"))

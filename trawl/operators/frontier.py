@@ -208,6 +208,8 @@ def route_failures(claimed: DataFrame, captures: DataFrame, as_of,
 def new_rows(df: DataFrame, as_of) -> DataFrame:
     """Fill the frontier columns of freshly discovered rows (url, depth, parent_url, domain, id)."""
     now = ts(as_of)
+    if "id" not in df.columns:
+        df = df.withColumn("id", F.lit(None).cast("long"))
     out = (df.withColumn("status", F.lit("pending"))
            .withColumn("discovered_at", now).withColumn("updated_at", now)
            .withColumn("next_fetch_at", now)
