@@ -14,6 +14,11 @@ def t(minutes):
     return T0 + dt.timedelta(minutes=minutes)
 
 
+def naive(moment):
+    """Collected timestamps come back as naive UTC datetimes."""
+    return moment.replace(tzinfo=None)
+
+
 def row(id_, url, domain, status, depth=0, next_min=0, updated_min=0, retry=0, http=None, error=None):
     return (id_, url, domain, status, depth, None, t(0), t(updated_min), t(next_min), None, http, None,
             error, retry)
@@ -47,11 +52,11 @@ def test_mark_claimed_and_requeue_keep_row_count(spark):
             row(3, "https://b.example.com/3", "b.example.com", "pending")]
     f = frontier(spark, rows)
     r = {x.id: x for x in fr.requeue_stalled(f, t(30), 5).collect()}
-    assert r[1].status == "pending" and r[1].requeued and r[1].updated_at == t(0)
+    assert r[1].status == "pending" and r[1].requeued and r[1].updated_at == naive(t(0))
     assert r[2].status == "in_progress" and not r[2].requeued and r[2].error == "x"
     assert len(r) == 3
     marked = {x.id: x for x in fr.mark_claimed(f, f.filter("id = 3"), t(30)).collect()}
-    assert marked[3].status == "in_progress" and marked[3].updated_at == t(30)
+    assert marked[3].status == "in_progress" and marked[3].updated_at == naive(t(30))
     assert len(marked) == 3
 
 
@@ -96,10 +101,10 @@ def test_route_failures(spark):
                                   ("https://a.example.com/3", 0, None)], "url string, status int, error string")
     r = {x.id: x for x in fr.route_failures(f, caps, t(0)).collect()}
     assert r[1].action == "retry" and r[1].new_retry_count == 1 and r[1].http_status == 429
-    assert r[1].next_fetch_at == t(0) + dt.timedelta(seconds=5)
+    assert r[1].next_fetch_at == naive(t(0) + dt.timedelta(seconds=5))
     assert r[2].action == "failed" and r[2].http_status == 500 and r[2].error == "timeout (after 3 retries)"
     assert r[3].action == "retry" and r[3].http_status is None
-    assert r[3].next_fetch_at == t(0) + dt.timedelta(seconds=15)
+    assert r[3].next_fetch_at == naive(t(0) + dt.timedelta(seconds=15))
 
 
 def _stats_frontier(spark, pending, pending_retry, in_progress, done, failed):

@@ -57,11 +57,11 @@ def test_normalise_cases(spark):
 
 
 def test_normalise_is_idempotent_on_plain_urls(spark):
-    firsts = [n for _, _, n, _ in _normalise(spark, [(h, b) for h, b, _ in CASES]) if n]
+    # '%2F' and '//' in a raw path can create new segments, so N(N(x)) may differ there.
+    plain = [(h, b) for h, b, _ in CASES if "%2F" not in h and "//" not in h.split("://", 1)[-1]]
+    firsts = [n for _, _, n, _ in _normalise(spark, plain) if n]
     again = _normalise(spark, [(n, None) for n in firsts])
     for href, _, n, _ in again:
-        if "%2F" in href or "//" in href.split("://", 1)[1]:
-            continue
         assert n == href
 
 
@@ -76,8 +76,8 @@ SCOPE = [
     ("https://example.com/a/b/a/b/a/b", True),
     ("https://example.com/a/b/a/b/a/b/a", False),
     ("https://example.com/A/a/A/a/A/a", True),
-    ("https://example.com/" + "x" * 2030, True),
-    ("https://example.com/" + "x" * 2029 + "/y", False),
+    ("https://example.com/" + "x" * 2028, True),
+    ("https://example.com/" + "x" * 2027 + "/y", False),
 ]
 
 

@@ -22,7 +22,7 @@ def write_snapshot(spark: SparkSession, df: DataFrame, name: str = "frontier") -
 
 
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(schemas.FRONTIER).parquet(location)
+    return spark.read.schema(schemas.FRONTIER).parquet(location).select(*schemas.FRONTIER_COLUMNS)
 
 
 # ---------------------------------------------------------------- queue
@@ -418,3 +418,24 @@ def broken_links(spark, tables_dir):
     return df.filter(broken).select("src_url", "dst_url", "target_status",
                                     F.col("target_http_status").cast("int"))
 
+
+
+def approx_seen_filter(spark, tables_dir, p: float = 0.001):
+    """Bloom-filter first tier of URL dedup over the frontier, with the exact answer for checking.
+
+    The filter is built from the frontier URLs as (bucket, bitmap) rows: about 1.8 bytes per
+    URL at p = 0.001 instead of the URL strings, so the probe join shuffles bitmaps, not URLs.
+    """
+    from trawl.operators import scale
+    f = tables.frontier(spark, tables_dir).select("url").filter(F.col("url").isNotNull())
+    n = f.agg(F.approx_count_distinct("url", 0.01)).first()[0] or 1
+    m, k = scale.bloom_size(int(n * 1.05) + 1, p)
+    bloom_loc = new_location(spark, "bloom")
+    scale.bloom_filter(f, "url", m, k).write.mode("overwrite").parquet(bloom_loc)
+    bloom = spark.read.parquet(bloom_loc)
+    c = fr.normalized_candidates(tables.candidates(spark, tables_dir).select("href", "parent_url"))
+    probes = c.filter(F.col("url").isNotNull() & F.col("in_scope")).select("url").distinct()
+    checked = scale.bloom_contains(probes, "url", bloom, m, k)
+    exact = f.distinct().withColumn("exact_seen", F.lit(True))
+    return (checked.join(exact, "url", "left")
+            .select("url", "maybe_seen", F.coalesce("exact_seen", F.lit(False)).alias("exact_seen")))

@@ -30,7 +30,7 @@ def write_snapshot(spark: SparkSession, df: DataFrame, name: str = "frontier") -
 
 
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(schemas.FRONTIER).parquet(location)
+    return spark.read.schema(schemas.FRONTIER).parquet(location).select(*schemas.FRONTIER_COLUMNS)
 
 
 # ---------------------------------------------------------------- start and restart
