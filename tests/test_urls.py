@@ -114,3 +114,76 @@ def test_real_candidates_normalise_without_python(spark, tables_dir):
     plan = n._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert n.count() > 0
+
+
+# ---------------------------------------------------------------- brute-force comparison
+
+def _python_normalise(href, base):
+    """Independent N(href, base) with the standard library, for comparison on real rows."""
+    import re
+    from urllib.parse import quote, quote_plus, unquote_to_bytes, unquote_plus, urljoin, urlsplit
+
+    href = re.sub(r"^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+$", "", href or "")
+    if not re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*:", href) and not base:
+        return None
+    try:
+        resolved = urljoin(base, href) if base else href
+        parts = urlsplit(resolved)
+        port = parts.port
+    except ValueError:
+        return None
+    scheme = parts.scheme.lower()
+    if scheme not in ("http", "https") or not parts.hostname:
+        return None
+    netloc = parts.netloc.rsplit("@", 1)
+    user = netloc[0] + "@" if len(netloc) == 2 else ""
+    host = parts.hostname
+    if port is not None and not ((scheme == "http" and port == 80) or (scheme == "https" and port == 443)):
+        host += ":%d" % port
+    params = []
+    for p in parts.query.split("&"):
+        if not p:
+            continue
+        name = p.split("=", 1)[0]
+        try:
+            key = unquote_plus(name, errors="strict")
+        except UnicodeDecodeError:
+            key = name
+        if key.lower() in U.TRACKING_PARAMS:
+            continue
+        params.append((key, p))
+    params = [p for _, p in sorted(params, key=lambda kp: kp[0])]
+
+    def form(s):
+        try:
+            s = unquote_plus(s, errors="strict")
+        except UnicodeDecodeError:
+            s = unquote_plus(s)
+        return quote_plus(s, safe="*")
+
+    query = "&".join(form(p.split("=", 1)[0]) + "=" + form(p.split("=", 1)[1] if "=" in p else "")
+                     for p in params)
+    path = parts.path or ""
+    if path.endswith("/") and path != "/":
+        path = path[:-1]
+    try:
+        if re.search(r"%(?![0-9A-Fa-f]{2})", path):
+            raise ValueError
+        decoded = unquote_to_bytes(path).decode("utf-8")
+        path = quote(decoded, safe="/@:!~*'()")
+    except (UnicodeDecodeError, ValueError):
+        pass
+    path = path or "/"
+    return f"{scheme}://{user}{host}{path}" + (f"?{query}" if query else "")
+
+
+def test_normalise_matches_python_on_candidates(spark, tables_dir):
+    from trawl.sources import tables
+    c = tables.candidates(spark, tables_dir).select("cand_id", "href", "parent_url")
+    rows = U.normalize_column(c, "href", "parent_url", "url").collect()
+    differ = []
+    for r in rows:
+        expected = _python_normalise(r.href, r.parent_url)
+        if expected != r.url:
+            differ.append((r.href, r.parent_url, r.url, expected))
+    assert not differ[:5], f"{len(differ)} of {len(rows)} differ"

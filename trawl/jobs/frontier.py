@@ -150,7 +150,8 @@ def classify(claimed: DataFrame, responses: DataFrame, domain_info: DataFrame) -
     """id, url, outcome, final_url, final_status for claimed rows; first matching rule wins."""
     allowed = robots.robots_allowed(claimed.select("url", "domain"), domain_info).select(
         F.col("url").alias("_au"), "allowed")
-    captured = responses.select(F.col("url").alias("_cu")).distinct()
+    captured = (responses.select(F.col("url").alias("_cu"))
+                .join(claimed.select(F.col("url").alias("_cu")), "_cu", "left_semi").distinct())
     redirects = fetch.resolve_redirects(claimed.select("url"), responses).select(
         F.col("url").alias("_ru"), "final_url", "final_status", "error")
     df = (claimed.select("id", "url")

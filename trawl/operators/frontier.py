@@ -221,14 +221,15 @@ def new_rows(df: DataFrame, as_of) -> DataFrame:
     return conform(out)
 
 
-def fresh_ids(df: DataFrame, frontier: DataFrame, order: str = "url") -> DataFrame:
+def fresh_ids(df: DataFrame, frontier: DataFrame, order: str = "url", max_id: int | None = None
+              ) -> DataFrame:
     """Give new rows ids above every id in the frontier.
 
     The rows are range-partitioned and sorted by ``order`` first, so the ids
     (max id + 1 + monotonically increasing id) are the same on every rerun of the
     same input.  The max id is a single scalar aggregate.
     """
-    top = frontier.agg(F.max("id").alias("m")).first()["m"]
+    top = max_id if max_id is not None else frontier.agg(F.max("id").alias("m")).first()["m"]
     base = (top or 0) + 1
     return df.orderBy(order).withColumn("id", F.lit(base) + F.monotonically_increasing_id())
 
@@ -244,7 +245,8 @@ def normalized_candidates(candidates: DataFrame, href: str = "href", base: str |
 
 def enqueue(frontier: DataFrame, candidates: DataFrame, as_of, max_depth: int = schemas.MAX_DEPTH,
             max_pages: int | None = schemas.MAX_PAGES, slots: str = "pre_dedup",
-            order=("depth", "parent_url", "pos", "cand_id")) -> DataFrame:
+            order=("depth", "parent_url", "pos", "cand_id"), normalized: bool = False,
+            frontier_rows: int | None = None) -> DataFrame:
     """New frontier rows for candidate links not yet in the frontier.
 
     Candidates have href, parent_url (the base), depth, pos and cand_id.  Links
@@ -252,14 +254,23 @@ def enqueue(frontier: DataFrame, candidates: DataFrame, as_of, max_depth: int =
     page ceiling, ``slots = max_pages - frontier rows`` occurrences are kept in
     ``order`` *before* known URLs are removed (``slots='pre_dedup'``), or after
     (``'post_dedup'``, a strict ceiling).  The first kept occurrence of a URL
-    wins.  The returned rows have no id yet (see :func:`fresh_ids`).
+    wins.  The returned rows have no id yet (see :func:`fresh_ids`).  With ``normalized`` the
+    hrefs are already canonical in-scope URLs (links extracted by the crawl) and are used as is.
     """
-    c = normalized_candidates(candidates.withColumn("_href", F.col("href")), "_href", "parent_url")
+    if normalized:
+        c = (candidates.withColumn("url", F.col("href"))
+             .withColumn("domain", urls.url_host(urls.parse(F.col("url"))))
+             .withColumn("in_scope", F.col("url").isNotNull()))
+    else:
+        c = normalized_candidates(candidates.withColumn("_href", F.col("href")), "_href", "parent_url")
     c = c.filter(F.col("url").isNotNull() & F.col("in_scope") & (F.col("depth") <= max_depth))
     ordering = [F.col(o) for o in order]
     known = frontier.select(F.col("url").alias("url")).distinct()
+    total = None
+    if max_pages is not None:
+        total = frontier_rows if frontier_rows is not None else frontier.count()
     if max_pages is not None and slots == "pre_dedup":
-        free = max(0, max_pages - frontier.count())
+        free = max(0, max_pages - total)
         c = global_rank(c, ordering).filter(F.col("_grank") < free).drop("_grank")
     c = c.join(known, "url", "left_anti")
     first = (c.groupBy("url")
@@ -267,7 +278,7 @@ def enqueue(frontier: DataFrame, candidates: DataFrame, as_of, max_depth: int =
                   F.min(F.struct(*ordering)).alias("_order"))
              .select("url", "f.depth", "f.parent_url", "f.domain", "_order"))
     if max_pages is not None and slots == "post_dedup":
-        free = max(0, max_pages - frontier.count())
+        free = max(0, max_pages - total)
         first = global_rank(first, [F.col("_order")]).filter(F.col("_grank") < free).drop("_grank")
     return new_rows(first.drop("_order"), as_of)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trawl import schemas
 from trawl.functions import urls as U
-from trawl.operators import fetch, frontier as fr, robots, stats
+from trawl.operators import fetch, frontier as fr, robots
 from trawl.operators.links import page_links
 from trawl.session import new_location
 
@@ -75,7 +75,8 @@ def round_outcomes(claimed: DataFrame, responses: DataFrame, domain_info: DataFr
         "id", F.col("action").alias("_action"), F.col("new_retry_count").alias("_retry"),
         F.col("http_status").alias("_route_http"), F.col("next_fetch_at").alias("_next"),
         F.col("error").alias("_route_error"))
-    captures = fetch.latest_capture(responses)
+    finals = cls.select(F.col("final_url").alias("url")).filter(F.col("url").isNotNull()).distinct()
+    captures = fetch.latest_capture(responses.join(finals, "url", "left_semi"))
     hashes = captures.select(F.col("url").alias("_hu"), fetch.sha256_hex(fetch.kept_body()).alias("_hash"))
     df = (claimed.select("id", "url", "retry_count", "next_fetch_at", "http_status")
           .join(cls.select("id", "outcome", "final_url", "final_status", F.col("error").alias("_ferr")),
@@ -131,22 +132,34 @@ def crawl_round(frontier: DataFrame, responses: DataFrame, domain_info: DataFram
                 per_domain: int | None = None, batch: int | None = None,
                 max_depth: int = schemas.MAX_DEPTH, max_pages: int | None = schemas.MAX_PAGES,
                 max_retries: int = schemas.MAX_RETRIES,
-                stalled_minutes: int = schemas.STALLED_MINUTES) -> DataFrame:
-    """The frontier after one round at ``as_of`` (new rows get ids above the current maximum)."""
+                stalled_minutes: int = schemas.STALLED_MINUTES,
+                frontier_rows: int | None = None, max_id: int | None = None) -> DataFrame:
+    """The frontier after one round at ``as_of`` (new rows get ids above the current maximum).
+
+    ``frontier_rows`` and ``max_id`` of the input frontier can be passed in when known."""
     frontier = fr.conform(fr.requeue_stalled(frontier, as_of, stalled_minutes).drop("requeued"))
+    spark = frontier.sparkSession
     claimed = fr.claim(frontier, as_of, batch=batch, per_domain=per_domain, exclusive=True)
-    outcomes = round_outcomes(claimed, responses, domain_info, as_of, max_retries)
+    claimed_loc = new_location(spark, "round_claimed")
+    claimed.write.mode("overwrite").parquet(claimed_loc)
+    claimed = spark.read.schema(schemas.FRONTIER).parquet(claimed_loc)
+    outcomes_loc = new_location(spark, "round_outcomes")
+    round_outcomes(claimed, responses, domain_info, as_of, max_retries) \
+        .write.mode("overwrite").parquet(outcomes_loc)
+    outcomes = spark.read.parquet(outcomes_loc)
     updated = apply_round(frontier, outcomes, as_of)
 
     done = outcomes.filter(F.col("_done")).select("id", "_final_url")
     parents = claimed.select("id", F.col("url").alias("parent_url"), "depth").join(done, "id", "inner")
-    links = page_links(responses).select(F.col("url").alias("_src"), "link", "pos")
+    fetched = done.select(F.col("_final_url").alias("url")).distinct()
+    links = page_links(responses.join(fetched, "url", "left_semi")).select(
+        F.col("url").alias("_src"), "link", "pos")
     cands = (parents.join(links, F.col("_final_url") == F.col("_src"), "inner")
              .select(F.col("link").alias("href"), "parent_url", (F.col("depth") + 1).alias("depth"),
                      "pos", F.lit(0).cast("long").alias("cand_id")))
     children = fr.enqueue(updated, cands, as_of, max_depth=max_depth, max_pages=max_pages,
-                          slots="post_dedup")
-    children = fr.fresh_ids(children.drop("id"), updated)
+                          slots="post_dedup", normalized=True, frontier_rows=frontier_rows)
+    children = fr.fresh_ids(children.drop("id"), updated, max_id=max_id)
 
     fetched_domains = claimed.join(done.select("id"), "id", "left_semi").select("domain").distinct()
     delays = robots.robots_delay(domain_info).select(F.col("domain").alias("_d"), "delay_ms")
@@ -169,23 +182,36 @@ def crawl(spark: SparkSession, frontier: DataFrame, responses: DataFrame, domain
     rounds, not waiting.  Returns (final frontier, final time, rounds run).
     """
     as_of = _as_datetime(start)
+    responses = latest_captures_table(spark, responses)
     frontier = read_snapshot(spark, write_snapshot(spark, frontier, "crawl_round"))
     rounds = 0
     for _ in range(max_rounds):
-        left = stats.frontier_exhausted(frontier).first()
-        if left["exhausted"]:
+        status = F.col("status")
+        left = frontier.agg(
+            F.count_if(status == "pending").alias("pending"),
+            F.count_if(status == "in_progress").alias("in_progress"),
+            F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id"),
+            F.min(F.when(status == "pending", F.unix_micros("next_fetch_at"))).alias("due_us")).first()
+        if left["pending"] + left["in_progress"] == 0:
             break
-        due_us = (frontier.filter(F.col("status") == "pending")
-                  .agg(F.min(F.unix_micros("next_fetch_at")).alias("t")).first()["t"])
-        if due_us is not None and left["in_progress"] == 0:
-            as_of = max(as_of, _EPOCH + dt.timedelta(microseconds=due_us))
-        nxt = crawl_round(frontier, responses, domain_info, as_of, **round_options)
+        if left["due_us"] is not None and left["in_progress"] == 0:
+            as_of = max(as_of, _EPOCH + dt.timedelta(microseconds=left["due_us"]))
+        nxt = crawl_round(frontier, responses, domain_info, as_of, frontier_rows=left["rows"],
+                          max_id=left["max_id"], **round_options)
         frontier = read_snapshot(spark, write_snapshot(spark, nxt, "crawl_round"))
         rounds += 1
         as_of = as_of + dt.timedelta(seconds=round_seconds)
     return frontier, as_of, rounds
 
 
+def latest_captures_table(spark: SparkSession, responses: DataFrame) -> DataFrame:
+    """Each URL's newest capture, written once so that rounds and redirect hops join a
+    materialised table instead of re-ranking all captures every time."""
+    location = new_location(spark, "latest_captures")
+    fetch.latest_capture(responses).write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
+
+
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
