@@ -60,6 +60,18 @@ def resume(frontier: DataFrame, as_of, stalled_minutes: int = schemas.STALLED_MI
     return fr.conform(kept), quarantined
 
 
+def repair_domains(frontier: DataFrame, as_of) -> DataFrame:
+    """Fill a missing domain from the URL's host; pending rows whose URL has no host cannot be
+    claimed ever, so they are failed with an error instead of blocking the end of the crawl."""
+    host = U.url_host(U.parse(F.col("url")))
+    df = frontier.withColumn("domain", F.coalesce(F.col("domain"), F.when(host != "", host)))
+    hopeless = (F.col("status") == "pending") & F.col("domain").isNull()
+    return fr.conform(
+        df.withColumn("error", F.when(hopeless, F.lit("invalid url")).otherwise(F.col("error")))
+          .withColumn("updated_at", F.when(hopeless, fr.ts(as_of)).otherwise(F.col("updated_at")))
+          .withColumn("status", F.when(hopeless, F.lit("failed")).otherwise(F.col("status"))))
+
+
 # ---------------------------------------------------------------- one round
 
 def round_outcomes(claimed: DataFrame, responses: DataFrame, domain_info: DataFrame, as_of,
@@ -133,7 +145,8 @@ def crawl_round(frontier: DataFrame, responses: DataFrame, domain_info: DataFram
                 max_depth: int = schemas.MAX_DEPTH, max_pages: int | None = schemas.MAX_PAGES,
                 max_retries: int = schemas.MAX_RETRIES,
                 stalled_minutes: int = schemas.STALLED_MINUTES,
-                frontier_rows: int | None = None, max_id: int | None = None) -> DataFrame:
+                frontier_rows: int | None = None, max_id: int | None = None,
+                report: dict | None = None) -> DataFrame:
     """The frontier after one round at ``as_of`` (new rows get ids above the current maximum).
 
     ``frontier_rows`` and ``max_id`` of the input frontier can be passed in when known."""
@@ -143,6 +156,8 @@ def crawl_round(frontier: DataFrame, responses: DataFrame, domain_info: DataFram
     claimed_loc = new_location(spark, "round_claimed")
     claimed.write.mode("overwrite").parquet(claimed_loc)
     claimed = spark.read.schema(schemas.FRONTIER).parquet(claimed_loc)
+    if report is not None:
+        report["claimed"] = claimed.count()
     outcomes_loc = new_location(spark, "round_outcomes")
     round_outcomes(claimed, responses, domain_info, as_of, max_retries) \
         .write.mode("overwrite").parquet(outcomes_loc)
@@ -173,29 +188,42 @@ def crawl_round(frontier: DataFrame, responses: DataFrame, domain_info: DataFram
 
 
 def crawl(spark: SparkSession, frontier: DataFrame, responses: DataFrame, domain_info: DataFrame,
-          start, max_rounds: int = 60, round_seconds: int = 1, **round_options
+          start, max_rounds: int = 60, round_seconds: int = 60, **round_options
           ) -> tuple[DataFrame, dt.datetime, int]:
     """Run rounds until nothing is pending or in progress (or ``max_rounds``).
 
-    Simulated time starts at ``start`` and advances ``round_seconds`` per round;
-    when nothing is due it jumps to the earliest due time, so retry backoffs cost
-    rounds, not waiting.  Returns (final frontier, final time, rounds run).
+    Simulated time starts at ``start`` and advances ``round_seconds`` per round (one
+    round stands for that much crawling: it covers the usual crawl delays and the first
+    retry backoffs); when nothing can be claimed it jumps to the next due or stall time,
+    so waiting costs no rounds.  Returns (final frontier, final time, rounds run).
     """
     as_of = _as_datetime(start)
     responses = latest_captures_table(spark, responses)
     frontier = read_snapshot(spark, write_snapshot(spark, frontier, "crawl_round"))
     rounds = 0
+    stalled_minutes = round_options.get("stalled_minutes", schemas.STALLED_MINUTES)
     for _ in range(max_rounds):
         status = F.col("status")
         left = frontier.agg(
             F.count_if(status == "pending").alias("pending"),
             F.count_if(status == "in_progress").alias("in_progress"),
-            F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id"),
-            F.min(F.when(status == "pending", F.unix_micros("next_fetch_at"))).alias("due_us")).first()
+            F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")).first()
         if left["pending"] + left["in_progress"] == 0:
             break
-        if left["due_us"] is not None and left["in_progress"] == 0:
-            as_of = max(as_of, _EPOCH + dt.timedelta(microseconds=left["due_us"]))
+        ready = fr.conform(fr.requeue_stalled(frontier, as_of, stalled_minutes).drop("requeued"))
+        if fr.claim(ready, as_of, batch=None, per_domain=None).isEmpty():
+            now_us = int((as_of - _EPOCH) / dt.timedelta(microseconds=1))
+            nxt_t = frontier.agg(
+                F.min(F.when((status == "pending") & F.col("domain").isNotNull()
+                             & (F.unix_micros("next_fetch_at") > now_us),
+                             F.unix_micros("next_fetch_at"))).alias("due"),
+                F.min(F.when(status == "in_progress",
+                             F.unix_micros("updated_at") + stalled_minutes * 60_000_000 + 1))
+                .alias("stall")).first()
+            events = [t for t in (nxt_t["due"], nxt_t["stall"]) if t is not None]
+            if not events:
+                break
+            as_of = max(as_of, _EPOCH + dt.timedelta(microseconds=min(events)))
         nxt = crawl_round(frontier, responses, domain_info, as_of, frontier_rows=left["rows"],
                           max_id=left["max_id"], **round_options)
         frontier = read_snapshot(spark, write_snapshot(spark, nxt, "crawl_round"))
