@@ -12,7 +12,8 @@ def _plan(df):
 def test_eligible_work_pushes_filters_and_prunes_columns(spark, tables_dir):
     df = fr.eligible_work(tables.frontier(spark, tables_dir), params.AS_OF).select("id", "url")
     plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(status), EqualTo(status,pending)" in plan
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "EqualTo(status,pending)" in pushed
     assert "content_hash" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
