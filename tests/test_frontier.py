@@ -19,6 +19,7 @@ def naive(moment):
     return moment.replace(tzinfo=None)
 
 
+# Frontier rows below are made up for the tests.
 def row(id_, url, domain, status, depth=0, next_min=0, updated_min=0, retry=0, http=None, error=None):
     return (id_, url, domain, status, depth, None, t(0), t(updated_min), t(next_min), None, http, None,
             error, retry)

@@ -10,6 +10,7 @@ B = "https://r.example.com"
 
 
 def _responses(spark):
+    # Captured responses made up for the test: chains, loops and broken locations.
     rows = []
     rid = 0
 

@@ -3,7 +3,7 @@
 One round is one lazy plan: claim due work, check robots, fetch from the
 captured responses (following redirects), route every outcome, extract and
 enqueue the children of fetched pages and advance the timers of domains that
-were fetched.  The driver only loops over rounds; each round's frontier is
+were fetched.  The Spark driver only loops over rounds; each round's frontier is
 written as a snapshot and read back, which cuts lineage and makes a lost
 executor cost at most one round.
 """
