@@ -68,6 +68,14 @@ def test_streaming_equals_batch(spark, tables_dir):
     assert _as_set(st.stream_dedup(spark, stream), cols) == _as_set(ev.first_discoveries(e), cols)
     cols = ["event_id", "early_claim"]
     assert _as_set(st.stream_retry(spark, stream), cols) == _as_set(ev.retry_schedule(e), cols)
+    cols = ["event_id", "stalled_at"]
+    assert _as_set(st.stream_stalled(spark, stream), cols) == _as_set(ev.stalled_claims(e), cols)
+    cols = ["domain", "kind", "events", "last_ts"]
+    assert _as_set(st.stream_domain_counts(spark, stream), cols) == _as_set(ev.domain_kind_counts(e), cols)
+    info = tables.domain_info(spark, tables_dir)
+    cols = ["event_id", "last_done", "gap_ms"]
+    assert (_as_set(st.stream_politeness(spark, stream, info), cols)
+            == _as_set(ev.politeness_violations(e, info), cols))
     ingested = st.ingest_events(spark, stream, _fresh(spark, "events"), _fresh(spark, "events_ckpt"))
     assert ingested.count() == e.dropDuplicates(["event_id"]).count()
 
@@ -75,3 +83,28 @@ def test_streaming_equals_batch(spark, tables_dir):
 def _fresh(spark, name):
     from trawl.session import new_location
     return new_location(spark, name)
+
+
+def test_ingest_survives_restart(spark, tables_dir):
+    """Stop after the first file, restart from the checkpoint with a second file: one row per event."""
+    import os
+    import shutil
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    source = os.path.join(tables_dir, "crawl_events.parquet")
+    table = pq.read_table(source)
+    half = table.num_rows // 2
+    incoming = tempfile.mkdtemp(prefix="run-")
+    staged = tempfile.mkdtemp(prefix="run-")
+    pq.write_table(table.slice(0, half + 50), os.path.join(incoming, "crawl_events-0.parquet"))
+    pq.write_table(table.slice(half), os.path.join(staged, "crawl_events-1.parquet"))
+    sink, checkpoint = _fresh(spark, "events"), _fresh(spark, "events_ckpt")
+    first = st.ingest_events(spark, st.event_stream(spark, incoming), sink, checkpoint).count()
+    shutil.copy(os.path.join(staged, "crawl_events-1.parquet"), incoming)
+    final = st.ingest_events(spark, st.event_stream(spark, incoming), sink, checkpoint)
+    expected = tables.events(spark, tables_dir).dropDuplicates(["event_id"]).count()
+    assert first < expected
+    assert final.count() == expected
+    assert final.select("event_id").distinct().count() == expected

@@ -24,7 +24,7 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
     configure(spark)
     return (spark.readStream.schema(schemas.TABLES[name])
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", f"{name}.parquet")
+            .option("pathGlobFilter", f"{name}*.parquet")
             .parquet(tables_dir))
 
 
