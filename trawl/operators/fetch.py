@@ -72,10 +72,6 @@ def content_hash(responses: DataFrame, cap: int = schemas.MAX_BODY_BYTES) -> Dat
                             body.isNotNull().alias("has_body"))
 
 
-def with_content_hash(responses: DataFrame, cap: int = schemas.MAX_BODY_BYTES) -> DataFrame:
-    return responses.withColumn("content_hash", sha256_hex(kept_body(cap)))
-
-
 def fetch_errors(responses: DataFrame) -> DataFrame:
     """Network-level failures as rows with status 0 and a message."""
     df = responses.filter((F.col("status") == 0) | F.col("error").isNotNull())

@@ -111,15 +111,20 @@ def stream_progress(spark: SparkSession, stream: DataFrame, seconds: int = 30) -
 
 # ---------------------------------------------------------------- per-key recomputation
 
+STORE_BUCKETS = 64  # hash buckets of the event store; a batch reads only the buckets it touched
+
+
 def keyed_recompute(spark: SparkSession, stream: DataFrame, key: str,
-                    compute: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+                    compute: Callable[[DataFrame], DataFrame], name: str,
+                    buckets: int = STORE_BUCKETS) -> DataFrame:
     """Exact event-time results under arbitrary lateness.
 
     Each micro-batch appends its events to a store, then recomputes ``compute``
     (the batch operator) for the keys it touched, over all stored events of those
     keys, and writes the result as that keys' new version.  The final answer is,
     per key, the rows of its newest version, which equals the batch answer over
-    everything received.
+    everything received.  The store is partitioned by a hash bucket of the key, so a
+    batch reads only the buckets of the keys it touched.
     """
     store = new_location(spark, name + "_events")
     results = new_location(spark, name + "_results")
@@ -130,11 +135,18 @@ def keyed_recompute(spark: SparkSession, stream: DataFrame, key: str,
     result_schema = compute(spark.createDataFrame([], schemas.EVENTS)).schema
     key_schema = T.StructType([schemas.EVENTS[key]])
 
+    bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
+    store_schema = T.StructType(list(schemas.EVENTS.fields) + [
+        T.StructField("bucket", T.IntegerType()), T.StructField("epoch", T.LongType())])
+
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.select(*cols).write.mode("overwrite").parquet(f"{store}/epoch={epoch_id}")
+        batch.select(*cols).withColumn("bucket", bucket).write.mode("overwrite").partitionBy(
+            "bucket").parquet(f"{store}/epoch={epoch_id}")
         batch.select(key).distinct().write.mode("overwrite").parquet(f"{touched}/epoch={epoch_id}")
         keys = spark.read.schema(key_schema).parquet(f"{touched}/epoch={epoch_id}")
-        stored = spark.read.schema(schemas.EVENTS).parquet(store)
+        hit = [r[0] for r in keys.select(bucket.alias("b")).distinct().collect()]
+        stored = (spark.read.schema(store_schema).option("basePath", store)
+                  .parquet(store).filter(F.col("bucket").isin(hit)).select(*cols))
         affected = stored.join(keys, key, "left_semi")
         compute(affected).write.mode("overwrite").parquet(f"{results}/epoch={epoch_id}")
 
