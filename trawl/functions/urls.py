@@ -68,53 +68,55 @@ def trim_link(s: Column) -> Column:
 
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*"
-# RFC 3986 appendix B with a strict scheme: 1 scheme, 2 '//' authority, 3 authority, 4 path,
-# 5 '?' query, 6 query, 7 '#' fragment, 8 fragment.
-_URI = rf"(?s)^(?:({_SCHEME}):)?(//([^/?#]*))?([^?#]*)(\?([^#]*))?(#(.*))?$"
-_AUTH = rf"(?s)^(?:{_SCHEME}:)?//"
-# Within the authority: user info up to the last '@', host (bracketed or up to ':'), then the rest.
-_USER = _AUTH + r"([^/?#]*)@[^/?#@]*(?:[/?#]|$)"
-_HOST = _AUTH + r"(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"
-_AFTER_HOST = _AUTH + r"(?:[^/?#]*@)?(?:\[[^\]/?#]*\]|[^:/?#]*)([^/?#]*)"
+# All parts in one pass: 1 scheme, 2 '//' authority, 3 'user@', 4 user, 5 host, 6 ':port' (or
+# other text after the host), 7 path, 8 '?' query, 9 query, 10 '#' fragment, 11 fragment.
+_ALL = (rf"(?s)^(?:({_SCHEME}):)?(//(([^/?#]*)@)?(\[[^\]/?#]*\]|[^:/?#]*)([^/?#]*))?"
+        r"([^?#]*)(\?([^#]*))?(#(.*))?\z")
+_SEP = "\u0001"  # joins the groups; a control character that URLs do not contain
 
 
-def parse(s: Column) -> Column:
-    """Split a URL reference into parts (RFC 3986 appendix B); NULL when unparsable.
+def split_groups(s: Column) -> Column:
+    """All eleven parts of a URL reference as an array, from a single regular-expression pass."""
+    template = _SEP.join(f"${i}" for i in range(1, 12))
+    return F.split(F.regexp_replace(s, _ALL, template), _SEP, -1)
 
-    Every field is one regular expression over the input, so the parts do not
-    nest into each other.  A reference without a valid scheme has a NULL scheme
-    (it is relative).  A host with an unbalanced '[' or a bad character, a
-    non-numeric port, or an http(s) authority with an empty host makes the
-    reference unparsable.
-    """
-    scheme = F.regexp_extract(s, _URI, 1)
-    has_auth = F.regexp_extract(s, _URI, 2) != ""
-    has_query = F.regexp_extract(s, _URI, 5) != ""
-    has_fragment = F.regexp_extract(s, _URI, 7) != ""
-    host = F.regexp_extract(s, _HOST, 1)
-    after_host = F.regexp_extract(s, _AFTER_HOST, 1)
-    user_text = F.regexp_extract(s, _USER, 1)
-    has_user = F.regexp_extract(s, _URI, 3).contains("@")
+
+def parts_from_groups(s: Column, g: Column) -> Column:
+    """Parts struct (or NULL when unparsable) from the groups of :func:`split_groups`."""
+    scheme, has_auth, has_user = g[0], g[1] != "", g[2] != ""
+    user, host, after_host, path = g[3], g[4], g[5], g[6]
+    has_query, query, has_fragment, fragment = g[7] != "", g[8], g[9] != "", g[10]
     port = F.when(after_host != "", F.regexp_extract(after_host, r"^:(.*)$", 1))
     host_ok = host.rlike(r"^(\[[0-9A-Fa-f:.]+\]|[^\[\]\s<>^|\\\"]*)$")
     port_ok = after_host.rlike(r"^(:[0-9]{0,5})?$") & F.coalesce(
         port.try_cast("int") <= 65535, F.lit(True))
     special = F.lower(scheme).isin("http", "https")
     auth_ok = host_ok & port_ok & ~(special & (host == ""))
-
     parts = _struct({
         "scheme": F.when(scheme != "", scheme),
         "has_auth": has_auth,
-        "user": F.when(has_auth & has_user, user_text),
+        "user": F.when(has_auth & has_user, user),
         "host": F.when(has_auth, host),
         "port": F.when(has_auth, port),
-        "path": F.regexp_extract(s, _URI, 4),
-        "query": F.when(has_query, F.regexp_extract(s, _URI, 6)),
-        "fragment": F.when(has_fragment, F.regexp_extract(s, _URI, 8)),
+        "path": path,
+        "query": F.when(has_query, query),
+        "fragment": F.when(has_fragment, fragment),
     })
     return F.when(s.isNotNull() & (~has_auth | auth_ok), parts)
 
 
+def parse(s: Column) -> Column:
+    """Split a URL reference into parts (RFC 3986 appendix B); NULL when unparsable.
+
+    A reference without a valid scheme has a NULL scheme (it is relative).  A
+    host with an unbalanced '[' or a bad character, a non-numeric port, or an
+    http(s) authority with an empty host makes the reference unparsable.  For
+    many URLs, :func:`split_groups` in one projection and :func:`parts_from_groups`
+    in the next evaluate the regular expression once per URL.
+    """
+    return parts_from_groups(s, split_groups(s))
+
+
 def assemble(p: Column) -> Column:
     """Serialise parts back to a URL string."""
     authority = F.when(
@@ -327,12 +329,17 @@ def resolve_column(df: DataFrame, href: str, base: str | None, out: str,
             "struct<scheme:string,has_auth:boolean,user:string,host:string,port:string,"
             "path:string,query:string,fragment:string>"))
     else:
-        df = df.withColumn(base_parts, parse(F.col(base)))
+        df = df.withColumn(base_parts, split_groups(F.col(base)))
+        df = df.withColumn(base_parts, parts_from_groups(F.col(base), F.col(base_parts)))
     if over_array:
-        df = df.withColumn(out, F.transform(F.col(href), lambda h: parse(trim_link(h))))
+        df = df.withColumn(out, F.transform(F.col(href), lambda h: F.struct(
+            trim_link(h).alias("s"), split_groups(trim_link(h)).alias("g"))))
+        df = df.withColumn(out, F.transform(F.col(out), lambda e: parts_from_groups(e["s"], e["g"])))
         df = df.withColumn(out, F.transform(F.col(out), lambda r: resolve(r, F.col(base_parts))))
     else:
-        df = df.withColumn(out, parse(trim_link(F.col(href))))
+        df = df.withColumn(out, trim_link(F.col(href)))
+        df = df.withColumn(out + "__g", split_groups(F.col(out)))
+        df = df.withColumn(out, parts_from_groups(F.col(out), F.col(out + "__g"))).drop(out + "__g")
         df = df.withColumn(out, resolve(F.col(out), F.col(base_parts)))
     return df.drop(base_parts)
 
