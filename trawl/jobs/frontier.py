@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from trawl import schemas
 from trawl.functions import urls as U
 from trawl.jobs import params
-from trawl.operators import fetch, frontier as fr, recrawl, robots, stats
+from trawl.operators import fetch, frontier as fr, recrawl, stats
+from trawl.operators.outcomes import classify
 from trawl.operators.links import page_links
 from trawl.session import new_location
 from trawl.sources import tables
@@ -146,33 +147,6 @@ FROM j
 """
 
 
-def classify(claimed: DataFrame, responses: DataFrame, domain_info: DataFrame) -> DataFrame:
-    """id, url, outcome, final_url, final_status for claimed rows; first matching rule wins."""
-    allowed = robots.robots_allowed(claimed.select("url", "domain"), domain_info).select(
-        F.col("url").alias("_au"), "allowed")
-    captured = (responses.select(F.col("url").alias("_cu"))
-                .join(claimed.select(F.col("url").alias("_cu")), "_cu", "left_semi").distinct())
-    redirects = fetch.resolve_redirects(claimed.select("url"), responses).select(
-        F.col("url").alias("_ru"), "final_url", "final_status", "error")
-    df = (claimed.select("id", "url")
-          .join(allowed, F.col("url") == F.col("_au"), "left")
-          .join(captured, F.col("url") == F.col("_cu"), "left")
-          .join(redirects, F.col("url") == F.col("_ru"), "left"))
-    status = F.col("final_status")
-    outcome = (F.when(F.col("allowed") == F.lit(False), F.lit("robots_rejected"))
-               .when(F.col("_cu").isNull(), F.lit("unfetched"))
-               .when(F.col("error").isNotNull() | (status == 0), F.lit("fetch_error"))
-               .when((status == 429) | status.between(500, 599), F.lit("retryable_status"))
-               .when(~U.in_scope_text(F.col("final_url")), F.lit("out_of_scope"))
-               .otherwise(F.lit("done")))
-    df = df.withColumn("outcome", outcome)
-    early = F.col("outcome").isin("robots_rejected", "unfetched")
-    return df.select("id", "url", "outcome",
-                     F.when(~early, F.col("final_url")).alias("final_url"),
-                     F.when(~early, status).cast("int").alias("final_status"),
-                     F.when(~early, F.col("error")).alias("fetch_error"))
-
-
 def classify_outcomes(spark, tables_dir):
     f = tables.frontier(spark, tables_dir)
     claimed = f.filter(F.col("status") == "in_progress")

@@ -19,6 +19,7 @@ from trawl import schemas
 from trawl.functions import urls as U
 from trawl.operators import fetch, frontier as fr, robots
 from trawl.operators.links import page_links
+from trawl.operators.outcomes import classify
 from trawl.session import new_location
 
 
@@ -77,7 +78,6 @@ def repair_domains(frontier: DataFrame, as_of) -> DataFrame:
 def round_outcomes(claimed: DataFrame, responses: DataFrame, domain_info: DataFrame, as_of,
                    max_retries: int = schemas.MAX_RETRIES) -> DataFrame:
     """Per claimed id: the new status, http status (or keep), error, retry count, due time, hash."""
-    from trawl.jobs.frontier import classify
     cls = classify(claimed, responses, domain_info).withColumnRenamed("fetch_error", "error")
     status = F.coalesce(F.col("final_status"), F.lit(0))
     as_capture = cls.select(F.col("url"), status.alias("status"), F.col("error")).distinct()
