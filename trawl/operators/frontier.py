@@ -246,7 +246,7 @@ def normalized_candidates(candidates: DataFrame, href: str = "href", base: str |
 def enqueue(frontier: DataFrame, candidates: DataFrame, as_of, max_depth: int = schemas.MAX_DEPTH,
             max_pages: int | None = schemas.MAX_PAGES, slots: str = "pre_dedup",
             order=("depth", "parent_url", "pos", "cand_id"), normalized: bool = False,
-            frontier_rows: int | None = None) -> DataFrame:
+            frontier_rows: int | None = None, candidate_rows: int | None = None) -> DataFrame:
     """New frontier rows for candidate links not yet in the frontier.
 
     Candidates have href, parent_url (the base), depth, pos and cand_id.  Links
@@ -266,19 +266,21 @@ def enqueue(frontier: DataFrame, candidates: DataFrame, as_of, max_depth: int =
     c = c.filter(F.col("url").isNotNull() & F.col("in_scope") & (F.col("depth") <= max_depth))
     ordering = [F.col(o) for o in order]
     known = frontier.select(F.col("url").alias("url")).distinct()
-    total = None
+    free = None
     if max_pages is not None:
         total = frontier_rows if frontier_rows is not None else frontier.count()
-    if max_pages is not None and slots == "pre_dedup":
         free = max(0, max_pages - total)
+        bound = candidate_rows if candidate_rows is not None else candidates.count()
+        if bound <= free:
+            free = None  # every candidate fits under the ceiling: no ranking needed
+    if free is not None and slots == "pre_dedup":
         c = global_rank(c, ordering).filter(F.col("_grank") < free).drop("_grank")
     c = c.join(known, "url", "left_anti")
     first = (c.groupBy("url")
              .agg(F.min_by(F.struct("depth", "parent_url", "domain"), F.struct(*ordering)).alias("f"),
                   F.min(F.struct(*ordering)).alias("_order"))
              .select("url", "f.depth", "f.parent_url", "f.domain", "_order"))
-    if max_pages is not None and slots == "post_dedup":
-        free = max(0, max_pages - total)
+    if free is not None and slots == "post_dedup":
         first = global_rank(first, [F.col("_order")]).filter(F.col("_grank") < free).drop("_grank")
     return new_rows(first.drop("_order"), as_of)
 

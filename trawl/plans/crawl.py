@@ -172,8 +172,12 @@ def crawl_round(frontier: DataFrame, responses: DataFrame, domain_info: DataFram
     cands = (parents.join(links, F.col("_final_url") == F.col("_src"), "inner")
              .select(F.col("link").alias("href"), "parent_url", (F.col("depth") + 1).alias("depth"),
                      "pos", F.lit(0).cast("long").alias("cand_id")))
+    cands_loc = new_location(spark, "round_candidates")
+    cands.write.mode("overwrite").parquet(cands_loc)
+    cands = spark.read.parquet(cands_loc)
     children = fr.enqueue(updated, cands, as_of, max_depth=max_depth, max_pages=max_pages,
-                          slots="post_dedup", normalized=True, frontier_rows=frontier_rows)
+                          slots="post_dedup", normalized=True, frontier_rows=frontier_rows,
+                          candidate_rows=cands.count())
     children = fr.fresh_ids(children.drop("id"), updated, max_id=max_id)
 
     fetched_domains = claimed.join(done.select("id"), "id", "left_semi").select("domain").distinct()
