@@ -13,10 +13,12 @@ from trawl.streaming import jobs as st
 
 
 def politeness_violations(spark, tables_dir):
+    """Claims that started before their domain's last success plus its delay."""
     return ev.politeness_violations(tables.events(spark, tables_dir), tables.domain_info(spark, tables_dir))
 
 
 def progress_windows(spark, tables_dir):
+    """Event counts by kind per 30-second window."""
     return ev.progress_windows(tables.events(spark, tables_dir))
 
 
@@ -36,6 +38,7 @@ FROM w GROUP BY window_start
 
 
 def approx_domain_url_counts(spark, tables_dir):
+    """Approximate distinct discovered URLs per domain."""
     return scale.approx_domain_url_counts(tables.events(spark, tables_dir))
 
 
@@ -73,25 +76,31 @@ def ingest_crawl_events(spark, tables_dir):
 
 
 def stream_dedup(spark, tables_dir):
+    """Streaming first discovery of each URL."""
     return st.stream_dedup(spark, st.event_stream(spark, tables_dir))
 
 
 def stream_domain_counts(spark, tables_dir):
+    """Streaming event counts per domain and kind."""
     return st.stream_domain_counts(spark, st.event_stream(spark, tables_dir))
 
 
 def stream_progress(spark, tables_dir):
+    """Streaming event counts by kind per 30-second window."""
     return st.stream_progress(spark, st.event_stream(spark, tables_dir))
 
 
 def stream_politeness(spark, tables_dir):
+    """Streaming politeness audit, equal to the batch audit under late data."""
     return st.stream_politeness(spark, st.event_stream(spark, tables_dir),
                                 tables.domain_info(spark, tables_dir))
 
 
 def stream_retry(spark, tables_dir):
+    """Streaming retry schedule with early-claim flags."""
     return st.stream_retry(spark, st.event_stream(spark, tables_dir))
 
 
 def stream_stalled(spark, tables_dir, timeout_minutes: int = schemas.STALLED_MINUTES):
+    """Streaming detection of claims with no outcome within the timeout."""
     return st.stream_stalled(spark, st.event_stream(spark, tables_dir), timeout_minutes)

@@ -29,6 +29,7 @@ def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- queue
 
 def eligible_work(spark, tables_dir, as_of=params.AS_OF):
+    """Pending frontier rows due at the reporting time."""
     f = tables.frontier(spark, tables_dir)
     return fr.eligible_work(f, as_of).select("id", "url", "domain", "next_fetch_at", "retry_count")
 
@@ -64,6 +65,7 @@ FROM ranked WHERE r <= 1 ORDER BY next_fetch_at, url, id LIMIT 5
 
 
 def requeue_stalled(spark, tables_dir, as_of=params.AS_OF, timeout_minutes: int = schemas.STALLED_MINUTES):
+    """Stalled claims back to pending; writes the requeued snapshot."""
     f = fr.requeue_stalled(tables.frontier(spark, tables_dir), as_of, timeout_minutes)
     location = write_snapshot(spark, f.drop("requeued"), "frontier_requeued")
     flags = f.select(F.col("id").alias("_id"), "requeued")
@@ -83,6 +85,7 @@ FROM (SELECT *, coalesce(status = 'in_progress'
 
 
 def advance_domain_timers(spark, tables_dir):
+    """Push pending rows of recently fetched domains to last success plus delay."""
     f = tables.frontier(spark, tables_dir)
     next_at = fr.domain_next_fetch(tables.events(spark, tables_dir), tables.domain_info(spark, tables_dir))
     location = write_snapshot(spark, fr.advance_domain_timers(f, next_at), "frontier_timers")
@@ -102,6 +105,7 @@ FROM url_frontier f LEFT JOIN nxt n ON n.domain = f.domain
 
 
 def backoff_schedule(spark, tables_dir, max_retries: int = schemas.MAX_RETRIES):
+    """The retry backoff each frontier row would get now."""
     f = tables.frontier(spark, tables_dir)
     will = F.col("retry_count") < max_retries
     return f.select("id", "retry_count", will.alias("will_retry"),
@@ -116,6 +120,7 @@ FROM url_frontier
 
 
 def route_failures(spark, tables_dir, as_of=params.AS_OF, max_retries: int = schemas.MAX_RETRIES):
+    """Retry or final failure for claimed URLs whose capture failed."""
     f = tables.frontier(spark, tables_dir)
     claimed = f.filter(F.col("status") == "in_progress")
     captures = fetch.latest_capture(tables.responses(spark, tables_dir)).select("url", "status", "error")
@@ -148,6 +153,7 @@ FROM j
 
 
 def classify_outcomes(spark, tables_dir):
+    """Outcome class of each claimed URL (robots, capture, redirect, status, scope)."""
     f = tables.frontier(spark, tables_dir)
     claimed = f.filter(F.col("status") == "in_progress")
     cls = classify(claimed, tables.responses(spark, tables_dir), tables.domain_info(spark, tables_dir))
@@ -157,6 +163,7 @@ def classify_outcomes(spark, tables_dir):
 # ---------------------------------------------------------------- statistics
 
 def frontier_exhausted(spark, tables_dir):
+    """Whether the crawl is over: nothing pending or in progress."""
     return stats.frontier_exhausted(tables.frontier(spark, tables_dir))
 
 
@@ -169,6 +176,7 @@ FROM url_frontier
 
 
 def frontier_stats(spark, tables_dir, as_of=params.AS_OF):
+    """Frontier state counts, retry-waiting rows and the deepest depth."""
     return stats.frontier_stats(tables.frontier(spark, tables_dir), as_of)
 
 
@@ -186,6 +194,7 @@ FROM url_frontier
 
 
 def http_breakdown(spark, tables_dir):
+    """HTTP status classes over processed frontier rows."""
     return stats.http_breakdown(tables.frontier(spark, tables_dir))
 
 
@@ -237,6 +246,7 @@ FROM c, d
 
 
 def rate_limit_warning(spark, tables_dir):
+    """Share of rate-limited processed URLs per domain and overall."""
     return stats.rate_limit_warning(tables.frontier(spark, tables_dir))
 
 
@@ -255,6 +265,7 @@ FROM g
 
 
 def domain_report(spark, tables_dir):
+    """Per-domain states, HTTP classes, depth, crawl delay and warning."""
     return stats.domain_report(tables.frontier(spark, tables_dir), tables.domain_info(spark, tables_dir))
 
 
@@ -282,6 +293,7 @@ FROM g LEFT JOIN domain_info d ON d.domain = g.domain
 # ---------------------------------------------------------------- data quality
 
 def frontier_duplicate_urls(spark, tables_dir):
+    """URLs stored more than once, with their ids and statuses."""
     return fr.duplicate_urls(tables.frontier(spark, tables_dir))
 
 
@@ -293,10 +305,12 @@ FROM url_frontier GROUP BY url HAVING count(*) > 1
 
 
 def frontier_invalid_rows(spark, tables_dir):
+    """Rows breaking the status enum or a required column, with reasons."""
     return fr.invalid_rows(tables.frontier(spark, tables_dir))
 
 
 def frontier_defaults(spark, tables_dir, as_of=params.AS_OF):
+    """Frontier rows with the declared defaults filled in."""
     return fr.with_defaults(tables.frontier(spark, tables_dir), as_of)
 
 
@@ -361,11 +375,13 @@ def child_candidates(spark, tables_dir, max_depth: int = schemas.MAX_DEPTH):
 # ---------------------------------------------------------------- redirects
 
 def resolve_redirects(spark, tables_dir):
+    """Each frontier URL followed through its captured redirects."""
     f = tables.frontier(spark, tables_dir)
     return fetch.resolve_redirects(f.select("url"), tables.responses(spark, tables_dir))
 
 
 def redirect_scope_reject(spark, tables_dir):
+    """Frontier URLs whose redirects end outside the crawl scope."""
     r = resolve_redirects(spark, tables_dir)
     r = r.filter(F.col("error").isNull() & F.col("final_status").isNotNull())
     r = r.filter(~U.in_scope_text(F.col("final_url")))
@@ -374,6 +390,7 @@ def redirect_scope_reject(spark, tables_dir):
 
 
 def redirect_dedup(spark, tables_dir):
+    """Frontier URLs grouped by the normalised page their redirects reach."""
     return recrawl.redirect_dedup(resolve_redirects(spark, tables_dir))
 
 

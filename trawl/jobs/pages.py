@@ -24,6 +24,7 @@ FROM fetch_responses
 
 
 def size_gate(spark, tables_dir):
+    """HTML responses with the body-size cap applied (declared length first)."""
     return fetch.size_gate(tables.responses(spark, tables_dir))
 
 
@@ -47,6 +48,7 @@ FROM g2
 
 
 def content_hash(spark, tables_dir):
+    """SHA-256 of each response's kept body, for change and duplicate detection."""
     return fetch.content_hash(tables.responses(spark, tables_dir))
 
 
@@ -66,6 +68,7 @@ SELECT resp_id, sha256(coalesce(kept, '')) AS content_hash, kept IS NOT NULL AS
 
 
 def fetch_errors(spark, tables_dir):
+    """Network-level failures as rows with status 0 and a message."""
     return fetch.fetch_errors(tables.responses(spark, tables_dir))
 
 
@@ -76,6 +79,7 @@ FROM fetch_responses WHERE status = 0 OR error IS NOT NULL
 
 
 def retryable_responses(spark, tables_dir):
+    """Whether each response would be retried, and why."""
     return fetch.retryable_responses(tables.responses(spark, tables_dir))
 
 
@@ -89,22 +93,27 @@ FROM fetch_responses
 
 
 def effective_base(spark, tables_dir):
+    """The base URL relative links of each HTML page resolve against."""
     return links.effective_base(tables.responses(spark, tables_dir))
 
 
 def anchor_links(spark, tables_dir):
+    """Raw anchor hrefs of each HTML page in document order."""
     return links.anchor_links(tables.responses(spark, tables_dir))
 
 
 def canonical_links(spark, tables_dir):
+    """Raw canonical link hrefs of each HTML page."""
     return links.canonical_links(tables.responses(spark, tables_dir))
 
 
 def alternate_links(spark, tables_dir):
+    """Raw alternate link hrefs of each HTML page."""
     return links.alternate_links(tables.responses(spark, tables_dir))
 
 
 def distinct_links_per_page(spark, tables_dir):
+    """Distinct raw links per page with first position and occurrence count."""
     return links.distinct_links_per_page(tables.responses(spark, tables_dir))
 
 
@@ -114,6 +123,7 @@ def extract_links(spark, tables_dir):
 
 
 def nofollow_filter(spark, tables_dir):
+    """Followable links: no nofollow anchors, no pages whose robots meta says nofollow."""
     return links.nofollow_filter(tables.responses(spark, tables_dir))
 
 
@@ -144,16 +154,20 @@ SELECT resp_id, url, fetched_at, rank FROM (
 
 
 def content_changes(spark, tables_dir, cut: str = params.CHANGE_CUT):
+    """Per URL, whether its content is new, changed, unchanged or gone across a cut time."""
     return recrawl.content_changes(tables.responses(spark, tables_dir), cut)
 
 
 def recrawl_queue(spark, tables_dir, default_days: int = params.RECRAWL_DEFAULT_DAYS):
+    """URLs ordered by when a re-crawl is due, from their observed change interval."""
     return recrawl.recrawl_queue(tables.responses(spark, tables_dir), default_days)
 
 
 def duplicate_content(spark, tables_dir):
+    """Groups of URLs whose newest captures have the same body."""
     return recrawl.duplicate_content(tables.responses(spark, tables_dir))
 
 
 def spa_candidates(spark, tables_dir, min_chars: int = params.SPA_MIN_CHARS):
+    """Pages with much text but no anchors, likely rendered by script."""
     return recrawl.spa_candidates(tables.responses(spark, tables_dir), min_chars)

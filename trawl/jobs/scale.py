@@ -9,6 +9,7 @@ from trawl.sources import tables
 
 
 def domain_buckets(spark, tables_dir, workers: int = params.WORKERS):
+    """Frontier domains with hash bucket, worker range and URL count."""
     return scale.domain_buckets(tables.frontier(spark, tables_dir), workers)
 
 
@@ -38,4 +39,5 @@ LEFT JOIN region_owners r ON r.bucket = b.bucket
 
 
 def partition_depth(spark, tables_dir, workers: int = params.WORKERS):
+    """Queue lengths per worker and status, with per-worker totals."""
     return scale.partition_depth(tables.frontier(spark, tables_dir), workers)
