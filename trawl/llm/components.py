@@ -1,0 +1,32 @@
+"""Connected components of a large graph, by alternating large-star and small-star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trawl.llm.storage import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """From links (a, b) of long nodes, one row (a, b) per node whose component has a smaller node b.
+
+    Each step points nodes at the smallest neighbour they know, so links never outgrow the graph
+    and the number of steps grows with the logarithm of its longest path.  Every step is written
+    and read back.
+    """
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+                   "links")
+    mark = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        nearest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(lowest, "a").select(F.explode(F.array(
+            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("x"))
+            .select("x.a", "x.b").where("a <> b").distinct())
+        links = stored(small, "links")
+        last, mark = mark, links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if mark == last:
+            return links
