@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from trawl.llm import decontamination, mixing, near_copies, quality, sharding
+from trawl.llm import decontamination, earlier_strings, mixing, near_copies, quality, repeated_passages, sharding
 from trawl.llm.storage import read_documents
 
 
@@ -43,3 +43,18 @@ def mix_sources(spark, tables_dir):
     taken = mixing.copies(mixing.mix_items(read_documents(spark, tables_dir)))
     return (taken.withColumn("_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))))
             .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")))
+
+
+def remove_earlier_repeats(spark, tables_dir):
+    """Bytes of every document that no earlier document has within 50-byte strings."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    found = earlier_strings.remove_earlier_strings(docs)
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "removal.n_removed",
+                        F.size("removal.spans").cast("long").alias("n_spans"), F.sha2("removal.kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_passages(spark, tables_dir):
+    """Words of every document outside 35-word windows that occur anywhere else."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    found = repeated_passages.remove_repeated_passages(docs)
+    return found.select("doc_id", "removal.n_words", "removal.n_removed", F.sha2("removal.kept", 256).alias("kept_sha256"))
