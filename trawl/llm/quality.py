@@ -8,13 +8,17 @@ All steps are column expressions over whole texts, and no text is shuffled.
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawl.llm.words import WORD, word_array
 
 #: Character classes of the histogram; what is in none of them counts as "other".
-CLASSES = {"lower": "a-z", "upper": "A-Z", "digit": "0-9", "mark": r"!-/:-@\[-`{-~"}
+#: Marks are listed one by one, which regular expressions match far faster than ranges.
+CLASSES = {"lower": "a-z", "upper": "A-Z", "digit": "0-9", "mark": re.escape(string.punctuation)}
 SYMBOLS = r"#*$%&|<>"
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 #: Largest distances (0 to 1) to the nearest reference, and the words from which they hold.
@@ -123,8 +127,9 @@ def judge(docs: DataFrame, refs: list, text: str = "text", out: str = "quality")
     base_failed = (F.col("_n") < MIN_WORDS) | (100 * F.col("_repeated") > MAX_REPEATED_PERCENT * F.col("_n"))
     strange = ((F.col("_class_distance") > MAX_CLASS_DISTANCE)
                | ((F.col("_n") >= WORD_HISTOGRAM_FROM) & (F.col("_word_distance") > MAX_WORD_DISTANCE)))
-    return steps.select(*columns, F.struct(
+    # the one-row generator keeps filters on the verdict from copying all steps into themselves
+    return steps.select(*columns, F.explode(F.array(F.struct(
         F.col("_n").alias("n_words"), F.col("_chars").alias("word_chars"), F.col("_symbols").alias("n_symbols"),
         F.col("_dup_lines").alias("n_dup_lines"), F.col("_repeated").alias("n_repeat_words"),
         F.col("_class_distance").alias("class_distance"), F.col("_word_distance").alias("word_distance"),
-        base_failed.alias("base_failed"), (~base_failed & ~strange).alias("kept")).alias(out))
+        base_failed.alias("base_failed"), (~base_failed & ~strange).alias("kept")))).alias(out))
