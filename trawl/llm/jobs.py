@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from trawl.llm import decontamination, earlier_strings, mixing, near_copies, quality, repeated_passages, sharding
+from trawl.llm import (decontamination, earlier_strings, language, language_model, line_templates, mixing, near_copies,
+                       quality, repeated_passages, sharding)
 from trawl.llm.storage import read_documents
 
 
@@ -58,3 +59,26 @@ def remove_repeated_passages(spark, tables_dir):
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
     found = repeated_passages.remove_repeated_passages(docs)
     return found.select("doc_id", "removal.n_words", "removal.n_removed", F.sha2("removal.kept", 256).alias("kept_sha256"))
+
+
+def drop_repeated_lines(spark, tables_dir):
+    """Lines of every document, and how many an earlier document's template makes superfluous."""
+    found = line_templates.drop_repeated_templates(read_documents(spark, tables_dir).select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def identify_language(spark, tables_dir):
+    """Predicted language of every document; a quarter is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_documents(spark, tables_dir).withColumn("held_out", held_out)
+    model = language.train(docs.where("not held_out"))
+    found = language.identify(docs.select("doc_id", "held_out", "text"), model)
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def score_documents(spark, tables_dir):
+    """Log-probability of every document; a tenth is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = read_documents(spark, tables_dir).select("doc_id", "text", (~held_out).alias("training"))
+    return language_model.score(docs, "training").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
