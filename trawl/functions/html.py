@@ -16,11 +16,18 @@ _NON_MARKUP = (r"(?is)<!--.*?(?:-->|\z)"
                r"|<script\b[^>]*>.*?(?:</script\s*>|\z)"
                r"|<style\b[^>]*>.*?(?:</style\s*>|\z)")
 
-# Named character references decoded in attribute values, besides numeric ones.
-# '&amp;' is decoded last so that '&amp;lt;' becomes '&lt;' and not '<'.
-NAMED_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")]
+# Character references decoded in attribute values: these names, and numeric ones.
+NAMED_ENTITIES = {"lt": "<", "gt": ">", "quot": '"', "apos": "'", "amp": "&"}
 
-_NUMERIC_REF = r"&#([xX][0-9a-fA-F]{1,6}|[0-9]{1,7});"
+_REFERENCE = r"&(#[xX][0-9a-fA-F]+|#[0-9]+|lt|gt|quot|apos|amp);"
+
+# One attribute: a name and, after '=', a quoted or bare value.
+_VALUE = r"""\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]*)"""
+
+
+def trimmed(text: Column) -> Column:
+    """Text without white space of any kind at both ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
 def strip_non_markup(html: Column) -> Column:
@@ -28,16 +35,22 @@ def strip_non_markup(html: Column) -> Column:
 
 
 def tags(clean_html: Column, name: str) -> Column:
-    """All start tags ``<name ...>`` in document order, as strings."""
-    return F.regexp_extract_all(clean_html, F.lit(rf"(?i)<{name}(?:[\s/][^>]*)?>"), 0)
+    """All start tags ``<name ...>`` in document order, as strings; '>' may stand in quoted values."""
+    inside = r"""(?>=\s*"[^"]*"|=\s*'[^']*'|[^>=]++|=)*+"""
+    return F.regexp_extract_all(clean_html, F.lit(rf"(?i)<{name}(?=[\s/>]){inside}>"), 0)
+
+
+def _up_to(name: str) -> str:
+    """A tag from its start to the first attribute ``name``, over whole attributes."""
+    return rf"(?is)^<[a-z]+(?>[\s/]*+(?!{name}(?:\s*=|[\s/>]))[^\s/>=]++(?:{_VALUE})?)*+[\s/]*{name}"
 
 
 def _attr_pattern(name: str) -> str:
-    return rf"""(?is)[\s/]{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+    return _up_to(name) + r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 
 
 def has_attr(tag: Column, name: str) -> Column:
-    return tag.rlike(rf"(?is)[\s/]{name}(?:\s*=|[\s/>])")
+    return tag.rlike(_up_to(name) + r"(?:\s*=|[\s/>])")
 
 
 def attr(tag: Column, name: str) -> Column:
@@ -67,31 +80,27 @@ def _code_point_text(code: Column) -> Column:
     return F.when(valid, F.decode(F.unhex(hex_bytes), "UTF-8")).otherwise(F.lit("\ufffd"))
 
 
-def _decode_numeric(s: Column) -> Column:
-    pieces = F.split(s, _NUMERIC_REF)
-    codes = F.regexp_extract_all(s, F.lit(_NUMERIC_REF), 1)
-
-    def code_value(c):
-        is_hex = F.lower(F.substring(c, 1, 1)) == "x"
-        return F.when(is_hex, F.conv(F.substring(c, 2, 8), 16, 10)).otherwise(c).cast("long")
+def decode_entities(s: Column) -> Column:
+    """Decode &lt; &gt; &quot; &apos; &amp; &#N; and &#xN; in one pass, each reference once."""
+    pieces = F.split(s, _REFERENCE)
+    codes = F.regexp_extract_all(s, F.lit(_REFERENCE), 1)
+
+    def character(code):
+        is_hex = F.lower(F.substring(code, 2, 1)) == "x"
+        digits = F.regexp_replace(code, "^#[xX]?0*", "")
+        # more digits than any code point has, or none, stand for an invalid one
+        number = (F.when((F.length(digits) > 7) | (digits == ""), F.lit(0))
+                  .when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).cast("long"))
+        named = F.when(code == "lt", "<")
+        for name, char in NAMED_ENTITIES.items():
+            named = named.when(code == name, char)
+        return F.when(code.isNotNull(), named.otherwise(_code_point_text(number)))
 
-    chars = F.transform(codes, lambda c: _code_point_text(code_value(c)))
     joined = F.aggregate(
-        F.sequence(F.lit(1), F.size(pieces)),
-        F.lit(""),
-        lambda acc, i: F.concat(acc, F.element_at(pieces, i),
-                                F.coalesce(F.try_element_at(chars, i), F.lit(""))))
-    return F.when(s.rlike(_NUMERIC_REF), joined).otherwise(s)
-
-
-def decode_entities(s: Column) -> Column:
-    """Decode &lt; &gt; &quot; &apos; &#N; &#xN; and &amp; in one pass."""
-    out = s
-    for entity, char in NAMED_ENTITIES[:-1]:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    out = _decode_numeric(out)
-    amp, char = NAMED_ENTITIES[-1]
-    return F.when(s.contains("&"), F.replace(out, F.lit(amp), F.lit(char))).otherwise(s)
+        F.sequence(F.lit(1), F.size(pieces)), F.lit(""),
+        lambda acc, i: F.concat(acc, F.element_at(pieces, i), F.coalesce(
+            character(F.try_element_at(codes, i)), F.lit(""))))
+    return F.when(s.rlike(_REFERENCE), joined).otherwise(s)
 
 
 def anchor_hrefs(clean_html: Column) -> Column:

@@ -238,7 +238,9 @@ def sort_query(p: Column) -> Column:
 
 
 def _form_recode(s: Column) -> Column:
-    return F.url_encode(F.coalesce(F.try_url_decode(s), s))
+    """Decode '+' and percent escapes, keeping a '%' that starts none, and encode again."""
+    escaped = F.regexp_replace(s, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_encode(F.coalesce(F.try_url_decode(escaped), s))
 
 
 def form_query(p: Column) -> Column:

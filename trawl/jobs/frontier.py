@@ -11,21 +11,11 @@ from trawl.jobs import params
 from trawl.operators import fetch, frontier as fr, recrawl, stats
 from trawl.operators.outcomes import classify
 from trawl.operators.links import page_links
+from trawl.plans.crawl import read_snapshot, write_snapshot
 from trawl.session import new_location
 from trawl.sources import tables
 
 
-def write_snapshot(spark: SparkSession, df: DataFrame, name: str = "frontier") -> str:
-    """Write a frontier snapshot (partitioned by status) and return its location."""
-    location = new_location(spark, name)
-    fr.conform(df).write.mode("overwrite").partitionBy("status").parquet(location)
-    return location
-
-
-def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(schemas.FRONTIER).parquet(location).select(*schemas.FRONTIER_COLUMNS)
-
-
 # ---------------------------------------------------------------- queue
 
 def eligible_work(spark, tables_dir, as_of=params.AS_OF):
@@ -360,7 +350,7 @@ def child_candidates(spark, tables_dir, max_depth: int = schemas.MAX_DEPTH):
     f = tables.frontier(spark, tables_dir).filter(F.col("status").isin("in_progress", "done"))
     responses = tables.responses(spark, tables_dir)
     rows = f.select("url", "depth")
-    finals = fetch.resolve_redirects(rows, responses).select(F.col("url").alias("_ru"), "final_url")
+    finals = fetch.resolve_redirects(rows, responses).filter(F.col("error").isNull()).select(F.col("url").alias("_ru"), "final_url")
     links = page_links(responses).select(F.col("url").alias("_src"), "link", "pos")
     df = (rows.join(finals, F.col("url") == F.col("_ru"), "inner")
           .join(links, F.col("final_url") == F.col("_src"), "inner"))

@@ -11,15 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trawl.session import new_location
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def global_rank(df: DataFrame, order: list, out: str = "_grank") -> DataFrame:
-    """Add ``out`` = 0-based position of each row in ``order`` (ties broken by the order given)."""
-    ordered = (df.orderBy(*order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_local", F.monotonically_increasing_id()
-                           - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))
+    """Add ``out`` = 0-based position of each row in ``order`` (ties broken by the order given).
+
+    The sorted rows are written once with their places: sorting twice could cut them differently.
+    """
+    spark = df.sparkSession
+    location = new_location(spark, "ranked")
+    placed = (df.orderBy(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_local", F.monotonically_increasing_id()
+                          - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))
+    placed.write.parquet(location)
+    ordered = spark.read.schema(placed.schema).parquet(location)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.sum("_n").over(before).alias("_off"))

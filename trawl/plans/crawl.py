@@ -24,9 +24,11 @@ from trawl.session import new_location
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, name: str = "frontier") -> str:
-    """Write a frontier snapshot partitioned by status (work scans read only the pending files)."""
+    """Write a frontier snapshot in folders by known status; the rows keep their status as it is."""
     location = new_location(spark, name)
-    fr.conform(df).write.mode("overwrite").partitionBy("status").parquet(location)
+    folder = F.when(F.col("status").isin(*schemas.STATUSES), F.col("status")).otherwise("other")
+    (fr.conform(df).withColumn("status_folder", folder)
+     .write.mode("overwrite").partitionBy("status_folder").parquet(location))
     return location
 
 
@@ -142,7 +144,7 @@ def apply_round(frontier: DataFrame, outcomes: DataFrame, as_of) -> DataFrame:
 
 def crawl_round(frontier: DataFrame, responses: DataFrame, domain_info: DataFrame, as_of,
                 per_domain: int | None = None, batch: int | None = None,
-                max_depth: int = schemas.MAX_DEPTH, max_pages: int | None = schemas.MAX_PAGES,
+                max_depth: int = schemas.MAX_DEPTH, max_pages: int | None = None,
                 max_retries: int = schemas.MAX_RETRIES,
                 stalled_minutes: int = schemas.STALLED_MINUTES,
                 frontier_rows: int | None = None, max_id: int | None = None,
@@ -192,9 +194,9 @@ def crawl_round(frontier: DataFrame, responses: DataFrame, domain_info: DataFram
 
 
 def crawl(spark: SparkSession, frontier: DataFrame, responses: DataFrame, domain_info: DataFrame,
-          start, max_rounds: int = 60, round_seconds: int = 60, **round_options
+          start, max_rounds: int | None = None, round_seconds: int = 60, **round_options
           ) -> tuple[DataFrame, dt.datetime, int]:
-    """Run rounds until nothing is pending or in progress (or ``max_rounds``).
+    """Run rounds until nothing is pending or in progress (or for ``max_rounds``, if given).
 
     Simulated time starts at ``start`` and advances ``round_seconds`` per round (one
     round stands for that much crawling: it covers the usual crawl delays and the first
@@ -206,7 +208,7 @@ def crawl(spark: SparkSession, frontier: DataFrame, responses: DataFrame, domain
     frontier = read_snapshot(spark, write_snapshot(spark, frontier, "crawl_round"))
     rounds = 0
     stalled_minutes = round_options.get("stalled_minutes", schemas.STALLED_MINUTES)
-    for _ in range(max_rounds):
+    while max_rounds is None or rounds < max_rounds:
         status = F.col("status")
         left = frontier.agg(
             F.count_if(status == "pending").alias("pending"),

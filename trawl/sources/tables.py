@@ -20,12 +20,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str,
                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Read one crawl table as a file stream: every parquet file of the table is new input."""
+    """Read one crawl table as a stream: each parquet file is new input.
+
+    The table is a file, a folder of part files, or several of either (``<name>_2.parquet``)."""
     configure(spark)
     return (spark.readStream.schema(schemas.TABLES[name])
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .parquet(tables_dir))
+            .parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet"))
 
 
 def frontier(spark, tables_dir):

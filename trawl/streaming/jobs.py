@@ -26,15 +26,13 @@ from trawl.operators import events as ev
 from trawl.session import new_location
 from trawl.sources import tables
 
-DEDUP_HORIZON = "24 hours"  # how long a delivered event id is remembered for de-duplication
-
-
 def event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_stream(spark, tables_dir, "crawl_events")
 
 
-def deduplicated(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    return stream.withWatermark("ingested_at", horizon).dropDuplicatesWithinWatermark(["event_id"])
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Each event once, however late or out of order its files arrive; the state keeps every event id."""
+    return stream.dropDuplicates(["event_id"])
 
 
 def _run(query_builder, checkpoint: str) -> None:
