@@ -150,7 +150,7 @@ def _judge(length: int):
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, out: str = "removal",
-                             part_bytes: int = 8 << 20) -> DataFrame:
+                             part_bytes: int = 4 << 20) -> DataFrame:
     """Add ``out``: n_words, n_removed, the removed spans (words) and the kept words of each text.
 
     A word goes if any window of ``length`` words over it also starts anywhere else, in the same
