@@ -126,7 +126,7 @@ def _judge(length: int):
 
 
 def remove_earlier_strings(docs: DataFrame, length: int = LENGTH, out: str = "removal",
-                           part_bytes: int = 5 << 20) -> DataFrame:
+                           part_bytes: int = 3 << 20) -> DataFrame:
     """Add ``out``: n_removed, the removed spans (bytes) and the kept bytes of each text.
 
     A byte goes if any string of ``length`` bytes over it also starts in a document with a smaller
