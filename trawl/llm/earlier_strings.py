@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trawl.llm.passages import Method, Passages, covered, find_passages, mixed, repeated_windows, shared_anchors, spread, without_windows
+from trawl.llm.passages import (Method, Passages, by_anchor, covered, find_passages, mixed, repeated_windows, shared_anchors, spread,
+                                without_windows)
 
 LENGTH, _GRAM = 50, 12
 _PAD = b"\0" * 64
@@ -109,24 +110,24 @@ def _judge(length: int):
     def judge(rows: Passages) -> tuple[np.ndarray, np.ndarray]:
         base = np.cumsum(rows.count) - rows.count
         gone = np.zeros(int(rows.count.sum()), bool)
-        live = shared_anchors(rows, np.arange(len(rows.doc)))
         words = _words(rows.tokens)
-        some = rows.take(live)
-        items, group = tied([some.anchor, some.count], some.count + length - 1, some.at, words)
-        copies = items[some.doc[items] > _first_doc(some.doc[items], group)]
-        gone[spread(base[live[copies]], rows.count[live[copies]])] = True
-        live = shared_anchors(rows, np.delete(live, copies))
-        some = rows.take(live)
-        at, doc = spread(some.at, some.count), np.repeat(some.doc, some.count)
-        place = spread(base[live], some.count)
-        items, group = tied([], np.full(len(at), length), at, words)
-        gone[place[items[doc[items] > _first_doc(doc[items], group)]]] = True
+        for live in by_anchor(rows, shared_anchors(rows, np.arange(len(rows.doc)))):
+            some = rows.take(live)
+            items, group = tied([some.anchor, some.count], some.count + length - 1, some.at, words)
+            copies = items[some.doc[items] > _first_doc(some.doc[items], group)]
+            gone[spread(base[live[copies]], rows.count[live[copies]])] = True
+            live = shared_anchors(rows, np.delete(live, copies))
+            some = rows.take(live)
+            at, doc = spread(some.at, some.count), np.repeat(some.doc, some.count)
+            place = spread(base[live], some.count)
+            items, group = tied([], np.full(len(at), length), at, words)
+            gone[place[items[doc[items] > _first_doc(doc[items], group)]]] = True
         return gone, ~gone
     return judge
 
 
 def remove_earlier_strings(docs: DataFrame, length: int = LENGTH, out: str = "removal",
-                           part_bytes: int = 3 << 20) -> DataFrame:
+                           part_bytes: int = 6 << 20) -> DataFrame:
     """Add ``out``: n_removed, the removed spans (bytes) and the kept bytes of each text.
 
     A byte goes if any string of ``length`` bytes over it also starts in a document with a smaller

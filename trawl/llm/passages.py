@@ -115,6 +115,20 @@ def shared_anchors(rows: Passages, live: np.ndarray) -> np.ndarray:
     return np.sort(order[some])
 
 
+def by_anchor(rows: Passages, live: np.ndarray, most: int = 1 << 19) -> list[np.ndarray]:
+    """The passages ``live`` in groups of about ``most`` windows; those of one anchor stay together.
+
+    Equal windows share their anchor, so each group can be judged by itself in little memory.
+    """
+    if not len(live):
+        return []
+    order = live[np.argsort(rows.anchor[live], kind="stable")]
+    anchor, count = rows.anchor[order], rows.count[order]
+    new = np.concatenate([[0], np.flatnonzero(anchor[1:] != anchor[:-1]) + 1])
+    before = (np.cumsum(count) - count)[new]
+    return np.split(order, new[np.flatnonzero(np.diff(before // most)) + 1])
+
+
 @dataclass(frozen=True)
 class Method:
     """What sets one kind of repeat search apart.

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trawl.llm.passages import Method, Passages, covered, find_passages, mixed, repeated_windows, spread, without_windows
+from trawl.llm.passages import Method, Passages, by_anchor, covered, find_passages, mixed, repeated_windows, spread, without_windows
 
 LENGTH, _GRAM = 35, 4
 _STEP = 1 << 16
@@ -140,11 +140,13 @@ def factors(tokens: np.ndarray, first: np.ndarray, windows: np.ndarray, length:
 
 def _judge(length: int):
     def judge(rows: Passages) -> tuple[np.ndarray, np.ndarray]:
-        if not len(rows.doc):
-            return np.zeros(0, bool), np.zeros(0, bool)
-        sizes = rows.count + length - 1
-        tokens = np.concatenate([rows.tokens.hashes[spread(rows.at, sizes)], np.zeros(length, np.uint64)])
-        gone, again = factors(tokens, np.cumsum(sizes) - sizes, rows.count, length)
+        base = np.cumsum(rows.count) - rows.count
+        gone, again = np.zeros((2, int(rows.count.sum())), bool)
+        for block in by_anchor(rows, np.arange(len(rows.doc))):
+            some = rows.take(block)
+            sizes, place = some.count + length - 1, spread(base[block], some.count)
+            tokens = np.concatenate([rows.tokens.hashes[spread(some.at, sizes)], np.zeros(length, np.uint64)])
+            gone[place], again[place] = factors(tokens, np.cumsum(sizes) - sizes, some.count, length)
         return gone, ~again                              # one of each repeated window speaks for all
     return judge
 
