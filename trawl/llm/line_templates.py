@@ -15,7 +15,8 @@ from trawl.llm.storage import stored
 from trawl.llm.words import WORD, word_array
 
 LEADING, MIN_FIXED = 3, 0.7
-_FIELD = r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*"
+#: A token with a digit.  It can only start behind white space, so long tokens are read once.
+_FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
