@@ -8,31 +8,42 @@ so each template stays once.  All steps are DataFrame operations.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawl.llm.storage import stored
-from trawl.llm.words import WORD, word_array
+from trawl.llm.words import SPACES, WORD
 
 LEADING, MIN_FIXED = 3, 0.7
+_ANY = "<*>"
 #: A token with a digit.  It can only start behind white space, so long tokens are read once.
 _FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    tokens = word_array(F.regexp_replace("line", _FIELD, "<*>"))
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .where(F.col("line").rlike(WORD)).select("doc_id", "pos", tokens.alias("tokens"))
-            .select("doc_id", "pos", "tokens", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)).alias("leaf"),
-                    F.xxhash64(F.size("tokens"), "tokens").alias("template")))
+    """doc_id, pos, tokens (joined by one blank, fields replaced), leaf and template of each line with a word."""
+    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+             .where(F.col("line").rlike(WORD)))
+    line = F.col("line")
+    uneven = reduce(or_, [line.contains(c) for c in ("  ", "\t", "\v", "\f", "\r")], line.startswith(" ") | line.endswith(" "))
+    plain = lines.select("doc_id", "pos", F.when(uneven, F.btrim(F.regexp_replace(line, SPACES, " "))).otherwise(line).alias("line"))
+    tokens = plain.select("doc_id", "pos", F.when(line.rlike("[0-9]"), F.regexp_replace(line, _FIELD, _ANY)).otherwise(line).alias("tokens"))
+    count = F.octet_length("tokens") - F.octet_length(F.replace("tokens", F.lit(" "), F.lit("")))
+    return tokens.select("doc_id", "pos", "tokens", F.xxhash64(count, F.slice(F.split("tokens", " ", LEADING + 1), 1, LEADING)).alias("leaf"),
+                         F.xxhash64("tokens").alias("template"))
 
 
-def general_leaves(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def general_leaves(lines: DataFrame) -> DataFrame:
     """Leaves with several templates that agree on at least 70 % of their positions."""
     mixed = (lines.groupBy("leaf").agg(F.min("template").alias("a"), F.max("template").alias("b"))
              .where("a <> b").select("leaf"))
-    positions = _lines(docs).join(mixed, "leaf", "left_semi").select("leaf", F.posexplode("tokens").alias("at", "token"))
-    fixed = positions.groupBy("leaf", "at").agg(((F.min("token") == F.max("token")) & (F.min("token") != "<*>")).alias("fixed"))
+    positions = (lines.join(mixed, "leaf", "left_semi").select("leaf", F.posexplode(F.split("tokens", " ")).alias("at", "token"))
+                 .select("leaf", "at", F.xxhash64("token").alias("token")))   # numbers aggregate without sorting
+    fixed = positions.groupBy("leaf", "at").agg(
+        ((F.min("token") == F.max("token")) & (F.min("token") != F.xxhash64(F.lit(_ANY)))).alias("fixed"))
     return (fixed.groupBy("leaf").agg(F.avg(F.col("fixed").cast("double")).alias("share"))
             .where(F.col("share") >= MIN_FIXED).select("leaf", F.lit(True).alias("general")))
 
@@ -43,16 +54,16 @@ def drop_repeated_templates(docs: DataFrame) -> DataFrame:
     Lines without a word always stay.  Null texts stay null and have no lines.  doc_id is a key;
     rows that repeat one count as one document.  Columns of these two names are replaced.
     """
-    docs_ = docs.select("doc_id", "text")
-    lines = stored(_lines(docs_).select("doc_id", "pos", "leaf", "template"), "lines")
-    general = stored(general_leaves(docs_, lines), "leaves")
+    lines = stored(_lines(docs.select("doc_id", "text")), "lines")
+    general = stored(general_leaves(lines), "leaves")
     keyed = (lines.join(general, "leaf", "left")
              .select("doc_id", "pos", F.when(F.col("general"), F.col("leaf")).otherwise(F.col("template")).alias("key")))
     first = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeated = (keyed.join(first, "key").where("doc_id > first").groupBy(F.col("doc_id").alias("_doc"))
                 .agg(F.collect_set("pos").alias("_gone")))
     text = F.split("text", "\n")
-    kept = F.filter(text, lambda line, i: ~F.array_contains("_gone", i))
+    stay = F.array_except(F.sequence(F.lit(0), F.size(text) - 1), "_gone")   # linear in lines, unlike a search for each
+    kept = F.transform(stay, lambda i: F.get(text, i))
     columns = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     return (docs.join(repeated, F.col("doc_id") == F.col("_doc"), "left")
             .select(*columns, F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
