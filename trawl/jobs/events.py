@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from trawl import schemas
 from trawl.jobs import params
 from trawl.operators import events as ev, frontier as fr, scale
-from trawl.session import new_location
+from trawl.session import kept_location, new_location
 from trawl.sources import tables
 from trawl.streaming import jobs as st
 
@@ -68,39 +68,39 @@ FROM h
 """
 
 
-def ingest_crawl_events(spark, tables_dir):
+def ingest_crawl_events(spark, tables_dir, state: str | None = None):
     """Append the distinct events of the stream to an event table partitioned by event date."""
-    table = new_location(spark, "events")
-    checkpoint = new_location(spark, "events_checkpoint")
+    table = kept_location(spark, "events", state)
+    checkpoint = kept_location(spark, "events_checkpoint", state)
     return st.ingest_events(spark, st.event_stream(spark, tables_dir), table, checkpoint)
 
 
-def stream_dedup(spark, tables_dir):
+def stream_dedup(spark, tables_dir, state: str | None = None):
     """Streaming first discovery of each URL."""
-    return st.stream_dedup(spark, st.event_stream(spark, tables_dir))
+    return st.stream_dedup(spark, st.event_stream(spark, tables_dir), state=state)
 
 
-def stream_domain_counts(spark, tables_dir):
+def stream_domain_counts(spark, tables_dir, state: str | None = None):
     """Streaming event counts per domain and kind."""
-    return st.stream_domain_counts(spark, st.event_stream(spark, tables_dir))
+    return st.stream_domain_counts(spark, st.event_stream(spark, tables_dir), state=state)
 
 
-def stream_progress(spark, tables_dir):
+def stream_progress(spark, tables_dir, state: str | None = None):
     """Streaming event counts by kind per 30-second window."""
-    return st.stream_progress(spark, st.event_stream(spark, tables_dir))
+    return st.stream_progress(spark, st.event_stream(spark, tables_dir), state=state)
 
 
-def stream_politeness(spark, tables_dir):
+def stream_politeness(spark, tables_dir, state: str | None = None):
     """Streaming politeness audit, equal to the batch audit under late data."""
     return st.stream_politeness(spark, st.event_stream(spark, tables_dir),
-                                tables.domain_info(spark, tables_dir))
+                                tables.domain_info(spark, tables_dir), state)
 
 
-def stream_retry(spark, tables_dir):
+def stream_retry(spark, tables_dir, state: str | None = None):
     """Streaming retry schedule with early-claim flags."""
-    return st.stream_retry(spark, st.event_stream(spark, tables_dir))
+    return st.stream_retry(spark, st.event_stream(spark, tables_dir), state=state)
 
 
-def stream_stalled(spark, tables_dir, timeout_minutes: int = schemas.STALLED_MINUTES):
+def stream_stalled(spark, tables_dir, timeout_minutes: int = schemas.STALLED_MINUTES, state: str | None = None):
     """Streaming detection of claims with no outcome within the timeout."""
-    return st.stream_stalled(spark, st.event_stream(spark, tables_dir), timeout_minutes)
+    return st.stream_stalled(spark, st.event_stream(spark, tables_dir), timeout_minutes, state)

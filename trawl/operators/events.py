@@ -93,13 +93,13 @@ def first_discoveries(events: DataFrame) -> DataFrame:
 def stalled_claims(events: DataFrame, timeout_minutes: int = schemas.STALLED_MINUTES) -> DataFrame:
     """Claims with no outcome event of the same URL within [claim ts, claim ts + timeout].
 
-    One window per URL finds the first outcome at or after each claim (outcomes
-    sort after claims at equal ts, so they fall inside the claim's frame).
+    One running minimum per URL, from the newest event back, finds the first outcome at or after
+    each claim (outcomes of the same ts come before the claim in this order, so they count).
     """
     e = distinct_events(events).filter(F.col("kind").isin(["claimed"] + OUTCOME_KINDS))
     is_outcome = F.col("kind").isin(OUTCOME_KINDS)
-    w = (Window.partitionBy("url").orderBy("ts", is_outcome.cast("int"))
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    w = (Window.partitionBy("url").orderBy(F.desc("ts"), is_outcome.cast("int").desc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     e = e.withColumn("_next_outcome", F.min(F.when(is_outcome, F.col("ts"))).over(w))
     deadline = F.timestamp_add("MINUTE", F.lit(timeout_minutes), F.col("ts"))
     answered = F.coalesce(F.col("_next_outcome") <= deadline, F.lit(False))
@@ -111,13 +111,13 @@ def stalled_claims(events: DataFrame, timeout_minutes: int = schemas.STALLED_MIN
 def retry_schedule(events: DataFrame) -> DataFrame:
     """One row per retry event with due_at and early_claim (a claim after it but before due).
 
-    One window per URL finds the first claim strictly after each retry (claims
-    sort before retries at equal ts, so they stay outside the retry's frame).
+    One running minimum per URL, from the newest event back, finds the first claim strictly after
+    each retry (claims of the same ts come behind the retry in this order, so they do not count).
     """
     e = distinct_events(events).filter(F.col("kind").isin("retry", "claimed"))
     is_retry = (F.col("kind") == "retry").cast("int")
-    w = (Window.partitionBy("url").orderBy("ts", is_retry)
-         .rowsBetween(1, Window.unboundedFollowing))
+    w = (Window.partitionBy("url").orderBy(F.desc("ts"), is_retry.desc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     e = e.withColumn("_next_claim", F.min(F.when(F.col("kind") == "claimed", F.col("ts"))).over(w))
     early = F.coalesce(F.col("_next_claim") < F.col("next_fetch_at"), F.lit(False))
     return (e.filter(F.col("kind") == "retry")

@@ -107,6 +107,9 @@ def resolve_redirects(urls_df: DataFrame, responses: DataFrame,
     captures = latest_capture(responses).select(
         F.col("url").alias("_cap_url"), F.col("status").alias("_status"),
         F.col("location").alias("_location"), F.col("error").alias("_error"))
+    ranked = new_location(spark, "redirect_captures")            # ranked once, not again for every hop
+    captures.write.parquet(ranked)
+    captures = spark.read.schema(captures.schema).parquet(ranked)
     active = urls_df.select("url").distinct().select(
         "url", F.col("url").alias("current"), F.array().cast("array<string>").alias("chain"))
     done_parts = []

@@ -66,8 +66,8 @@ def recrawl_queue(responses: DataFrame, default_days: int = 7) -> DataFrame:
 
 def duplicate_content(responses: DataFrame) -> DataFrame:
     """content_hash, copies, keeper, urls for bodies shared by two or more URLs."""
-    latest = latest_capture(responses)
-    df = latest.select("url", sha256_hex(kept_body()).alias("content_hash"))
+    hashes = urls.fence(responses.select("url", "fetched_at", "resp_id", sha256_hex(kept_body()).alias("content_hash")), "content_hash")
+    df = latest_capture(hashes).select("url", "content_hash")   # hashes are ranked, bodies stay where they were read
     df = df.filter(F.col("content_hash") != EMPTY_SHA256)
     return (df.groupBy("content_hash")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("url").alias("keeper"),
@@ -77,13 +77,12 @@ def duplicate_content(responses: DataFrame) -> DataFrame:
 
 def spa_candidates(responses: DataFrame, min_chars: int = 2000) -> DataFrame:
     """resp_id, url, body_chars of newest captures that are HTML with no anchors but much text."""
-    latest = latest_capture(responses)
     body = kept_body_no_status()
-    df = latest.select("resp_id", "url", body.alias("_body"))
-    df = df.filter(F.col("_body").isNotNull() & (F.length("_body") >= min_chars))
-    anchors = F.size(html.anchor_hrefs(html.strip_non_markup(F.col("_body"))))
-    return (df.filter(anchors == 0)
-            .select("resp_id", "url", F.length("_body").cast("long").alias("body_chars")))
+    chars = F.length(body).cast("long")
+    bare = F.when(chars >= min_chars, F.size(html.anchor_hrefs(html.strip_non_markup(body))) == 0)
+    pages = responses.select("resp_id", "url", "fetched_at", F.struct(chars.alias("chars"), bare.alias("bare")).alias("page"))
+    latest = latest_capture(urls.fence(pages, "page"))           # two numbers a capture are ranked, not its body
+    return latest.filter("page.bare").select("resp_id", "url", F.col("page.chars").alias("body_chars"))
 
 
 def kept_body_no_status(cap: int = 5_242_880):

@@ -50,3 +50,8 @@ def work_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, unused location below the work folder for one written table."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def kept_location(spark: SparkSession, name: str, state: str | None) -> str:
+    """``name`` below the caller's folder ``state``, the same on every run; a fresh location without one."""
+    return f"{state.rstrip('/')}/{name}" if state else new_location(spark, name)

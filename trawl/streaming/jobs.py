@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from trawl import schemas
 from trawl.operators import events as ev
-from trawl.session import new_location
+from trawl.session import kept_location
 from trawl.sources import tables
 
 def event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,36 +75,37 @@ def latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: T.
             .drop("_rn", "epoch"))
 
 
-def upserted_aggregate(spark: SparkSession, aggregated: DataFrame, keys: list[str], name: str
-                       ) -> DataFrame:
+def upserted_aggregate(spark: SparkSession, aggregated: DataFrame, keys: list[str], name: str,
+                       state: str | None = None) -> DataFrame:
     """Run a stateful streaming aggregation in update mode; each batch's changed rows are
-    written as a new version, and the result is the newest version per key."""
-    folder = new_location(spark, name)
-    checkpoint = new_location(spark, name + "_checkpoint")
+    written as a new version, and the result is the newest version per key.  Given the same
+    ``state`` folder again, the next run continues where the last one stopped."""
+    folder = kept_location(spark, name, state)
+    checkpoint = kept_location(spark, name + "_checkpoint", state)
     _run(aggregated.writeStream.outputMode("update").foreachBatch(_epoch_writer(folder)), checkpoint)
     return latest_per_key(spark, folder, keys, aggregated.schema)
 
 
-def stream_dedup(spark: SparkSession, stream: DataFrame) -> DataFrame:
+def stream_dedup(spark: SparkSession, stream: DataFrame, state: str | None = None) -> DataFrame:
     """url, first_ts, event_id, domain: each URL's first discovery; a late earlier discovery replaces it."""
     d = stream.filter(F.col("kind") == "discovered")
     agg = d.groupBy("url").agg(F.min(F.struct("ts", "event_id", "domain")).alias("f")).select(
         "url", F.col("f.ts").alias("first_ts"), F.col("f.event_id").alias("event_id"),
         F.col("f.domain").alias("domain"))
-    return upserted_aggregate(spark, agg, ["url"], "first_discoveries")
+    return upserted_aggregate(spark, agg, ["url"], "first_discoveries", state=state)
 
 
-def stream_domain_counts(spark: SparkSession, stream: DataFrame) -> DataFrame:
+def stream_domain_counts(spark: SparkSession, stream: DataFrame, state: str | None = None) -> DataFrame:
     agg = (deduplicated(stream).groupBy("domain", "kind")
            .agg(F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_ts")))
-    return upserted_aggregate(spark, agg, ["domain", "kind"], "domain_counts")
+    return upserted_aggregate(spark, agg, ["domain", "kind"], "domain_counts", state=state)
 
 
-def stream_progress(spark: SparkSession, stream: DataFrame, seconds: int = 30) -> DataFrame:
+def stream_progress(spark: SparkSession, stream: DataFrame, seconds: int = 30, state: str | None = None) -> DataFrame:
     """Per 30-second event-time window, counts by kind; late events still count (update mode,
     one state row per window, so state grows with the time span, not the data)."""
     agg = ev.window_counts(deduplicated(stream), seconds)
-    return upserted_aggregate(spark, agg, ["window_start"], "progress")
+    return upserted_aggregate(spark, agg, ["window_start"], "progress", state=state)
 
 
 # ---------------------------------------------------------------- per-key recomputation
@@ -114,7 +115,7 @@ STORE_BUCKETS = 64  # hash buckets of the event store; a batch reads only the bu
 
 def keyed_recompute(spark: SparkSession, stream: DataFrame, key: str,
                     compute: Callable[[DataFrame], DataFrame], name: str,
-                    buckets: int = STORE_BUCKETS) -> DataFrame:
+                    buckets: int = STORE_BUCKETS, state: str | None = None) -> DataFrame:
     """Exact event-time results under arbitrary lateness.
 
     Each micro-batch appends its events to a store, then recomputes ``compute``
@@ -124,10 +125,10 @@ def keyed_recompute(spark: SparkSession, stream: DataFrame, key: str,
     everything received.  The store is partitioned by a hash bucket of the key, so a
     batch reads only the buckets of the keys it touched.
     """
-    store = new_location(spark, name + "_events")
-    results = new_location(spark, name + "_results")
-    touched = new_location(spark, name + "_keys")
-    checkpoint = new_location(spark, name + "_checkpoint")
+    store = kept_location(spark, name + "_events", state)
+    results = kept_location(spark, name + "_results", state)
+    touched = kept_location(spark, name + "_keys", state)
+    checkpoint = kept_location(spark, name + "_checkpoint", state)
     cols = [f.name for f in schemas.EVENTS.fields]
 
     result_schema = compute(spark.createDataFrame([], schemas.EVENTS)).schema
@@ -155,16 +156,17 @@ def keyed_recompute(spark: SparkSession, stream: DataFrame, key: str,
     return out.join(last, [key, "epoch"], "inner").drop("epoch")
 
 
-def stream_politeness(spark: SparkSession, stream: DataFrame, domain_info: DataFrame) -> DataFrame:
+def stream_politeness(spark: SparkSession, stream: DataFrame, domain_info: DataFrame,
+                      state: str | None = None) -> DataFrame:
     return keyed_recompute(spark, stream, "domain",
-                           lambda e: ev.politeness_violations(e, domain_info), "politeness")
+                           lambda e: ev.politeness_violations(e, domain_info), "politeness", state=state)
 
 
-def stream_retry(spark: SparkSession, stream: DataFrame) -> DataFrame:
-    return keyed_recompute(spark, stream, "url", ev.retry_schedule, "retry_schedule")
+def stream_retry(spark: SparkSession, stream: DataFrame, state: str | None = None) -> DataFrame:
+    return keyed_recompute(spark, stream, "url", ev.retry_schedule, "retry_schedule", state=state)
 
 
 def stream_stalled(spark: SparkSession, stream: DataFrame,
-                   timeout_minutes: int = schemas.STALLED_MINUTES) -> DataFrame:
+                   timeout_minutes: int = schemas.STALLED_MINUTES, state: str | None = None) -> DataFrame:
     return keyed_recompute(spark, stream, "url",
-                           lambda e: ev.stalled_claims(e, timeout_minutes), "stalled")
+                           lambda e: ev.stalled_claims(e, timeout_minutes), "stalled", state=state)
