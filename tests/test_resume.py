@@ -8,7 +8,7 @@ import pytest
 
 from trawl import schemas
 from trawl.jobs import events as jobs
-from trawl.operators import events as ev, recrawl
+from trawl.operators import events as ev, links, recrawl
 from trawl.sources import tables
 
 
@@ -50,3 +50,18 @@ def test_ranking_moves_no_bodies(spark, tables_dir):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         above = plan[:plan.rindex("Generate")]
         assert "Window" in above and "body#" not in above
+
+
+def test_ranking_first_gives_the_same_pages(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from trawl.operators.fetch import kept_body, latest_capture, sha256_hex
+    responses = tables.responses(spark, tables_dir)
+    latest = latest_capture(responses)
+    plain = latest.select("url", sha256_hex(kept_body()).alias("h")).where(F.col("h") != recrawl.EMPTY_SHA256)
+    shared = {r["h"]: r["n"] for r in plain.groupBy("h").agg(F.count("url").alias("n")).where("n > 1").collect()}
+    assert {r["content_hash"]: r["copies"] for r in recrawl.duplicate_content(responses).collect()} == shared
+    newest = {r["resp_id"]: r["n"] for r in latest.select("resp_id", F.length(recrawl.kept_body_no_status()).alias("n")).collect()}
+    anchored = {r["resp_id"] for r in links.anchor_links(responses).select("resp_id").distinct().collect()}
+    assert {r["resp_id"]: r["body_chars"] for r in recrawl.spa_candidates(responses, 200).collect()} == {
+        i: n for i, n in newest.items() if n is not None and n >= 200 and i not in anchored}
