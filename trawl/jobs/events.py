@@ -90,6 +90,11 @@ def stream_progress(spark, tables_dir, state: str | None = None):
     return st.stream_progress(spark, st.event_stream(spark, tables_dir), state=state)
 
 
+def stream_frontier(spark, tables_dir, state: str | None = None):
+    """The whole frontier, kept as a table that follows the event stream."""
+    return st.stream_frontier(spark, st.event_stream(spark, tables_dir), state=state)
+
+
 def stream_politeness(spark, tables_dir, state: str | None = None):
     """Streaming politeness audit, equal to the batch audit under late data."""
     return st.stream_politeness(spark, st.event_stream(spark, tables_dir),

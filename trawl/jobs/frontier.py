@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from trawl import schemas
 from trawl.functions import urls as U
 from trawl.jobs import params
-from trawl.operators import fetch, frontier as fr, recrawl, stats
+from trawl.operators import fetch, frontier as fr, graph, recrawl, stats
 from trawl.operators.outcomes import classify
-from trawl.operators.links import page_links
+from trawl.operators.links import link_graph_edges, page_links
 from trawl.plans.crawl import read_snapshot, write_snapshot
 from trawl.session import new_location
 from trawl.sources import tables
@@ -314,6 +314,30 @@ FROM url_frontier
 """
 
 
+def frontier_growth(spark, tables_dir):
+    """Rows inserted, claimed, done, failed and retried per crawl round, from the stored snapshots."""
+    return stats.frontier_growth(tables.round_snapshots(spark, tables_dir))
+
+
+FRONTIER_GROWTH_SQL = """
+WITH s AS (
+  SELECT * FROM round_snapshots
+  QUALIFY row_number() OVER (PARTITION BY round, url ORDER BY updated_at DESC, snap_id DESC) = 1
+), r AS (
+  SELECT round, lag(round) OVER (ORDER BY round) AS before FROM (SELECT DISTINCT round FROM round_snapshots)
+), p AS (
+  SELECT s.round, s.status, o.url IS NULL AS is_new, coalesce(s.updated_at > o.updated_at, false) AS claimed,
+         s.retry_count > o.retry_count AS more
+  FROM s JOIN r USING (round) LEFT JOIN s o ON o.round = r.before AND o.url = s.url
+)
+SELECT round, count(*) FILTER (WHERE is_new) AS inserted, count(*) FILTER (WHERE claimed) AS claimed,
+       count(*) FILTER (WHERE claimed AND status = 'done') AS done,
+       count(*) FILTER (WHERE claimed AND status = 'failed') AS failed,
+       count(*) FILTER (WHERE claimed AND status = 'pending' AND more) AS retried
+FROM p GROUP BY round
+"""
+
+
 # ---------------------------------------------------------------- inserts and outcomes
 
 def enqueue_candidates(spark, tables_dir, as_of=params.AS_OF, max_depth: int = schemas.MAX_DEPTH,
@@ -384,9 +408,19 @@ def redirect_dedup(spark, tables_dir):
     return recrawl.redirect_dedup(resolve_redirects(spark, tables_dir))
 
 
+def page_clusters(spark, tables_dir):
+    """Crawled URLs collapsed into pages: tied by redirects, canonical links or equal content."""
+    captures = tables.all_captures(spark, tables_dir)
+    resolved = fetch.resolve_redirects(tables.frontier(spark, tables_dir).select("url"), captures)
+    canonical = link_graph_edges(captures).where("rel = 'canonical'")
+    ties = (recrawl.redirect_targets(resolved).select(F.col("url").alias("a"), F.col("target").alias("b"))
+            .union(canonical.select("src_url", "dst_url"))
+            .union(recrawl.content_ties(captures)))
+    return graph.clusters(ties)
+
+
 def broken_links(spark, tables_dir):
     """Links (anchors) on captured pages whose target URL was found failed or missing."""
-    from trawl.operators.links import link_graph_edges
     edges = link_graph_edges(tables.responses(spark, tables_dir)).filter(F.col("rel") == "a")
     f = tables.frontier(spark, tables_dir)
     target = (f.groupBy("url")
@@ -401,23 +435,19 @@ def broken_links(spark, tables_dir):
                                     F.col("target_http_status").cast("int"))
 
 
-
 def approx_seen_filter(spark, tables_dir, p: float = 0.001):
-    """Bloom-filter first tier of URL dedup over the frontier, with the exact answer for checking.
+    """First tier of URL dedup: whether the frontier may hold a candidate URL, with the exact answer.
 
-    The filter is built from the frontier URLs as (bucket, bitmap) rows: about 1.8 bytes per
-    URL at p = 0.001 instead of the URL strings, so the probe join shuffles bitmaps, not URLs.
+    URLs are compared by a hash into 1/p slots per frontier URL: never missing a known one, and
+    taking about a share ``p`` of new ones for known.
     """
-    from trawl.operators import scale
-    f = tables.frontier(spark, tables_dir).select("url").filter(F.col("url").isNotNull())
-    n = f.agg(F.approx_count_distinct("url", 0.01)).first()[0] or 1
-    m, k = scale.bloom_size(int(n * 1.05) + 1, p)
-    bloom_loc = new_location(spark, "bloom")
-    scale.bloom_filter(f, "url", m, k).write.mode("overwrite").parquet(bloom_loc)
-    bloom = spark.read.parquet(bloom_loc)
+    known = tables.frontier(spark, tables_dir).select("url").where("url IS NOT NULL").distinct()
+    slots = int(known.count() / p) + 1
+    slot = F.pmod(F.xxhash64("url"), F.lit(slots))
+    taken = known.select(slot.alias("slot"), F.lit(True).alias("maybe")).distinct()
     c = fr.normalized_candidates(tables.candidates(spark, tables_dir).select("href", "parent_url"))
-    probes = c.filter(F.col("url").isNotNull() & F.col("in_scope")).select("url").distinct()
-    checked = scale.bloom_contains(probes, "url", bloom, m, k)
-    exact = f.distinct().withColumn("exact_seen", F.lit(True))
-    return (checked.join(exact, "url", "left")
-            .select("url", "maybe_seen", F.coalesce("exact_seen", F.lit(False)).alias("exact_seen")))
+    urls = c.where(F.col("url").isNotNull() & F.col("in_scope")).select("url").distinct()
+    return (urls.withColumn("slot", slot).join(taken, "slot", "left")
+            .join(known.withColumn("exact", F.lit(True)), "url", "left")
+            .select("url", F.coalesce("maybe", F.lit(False)).alias("maybe_seen"),
+                    F.coalesce("exact", F.lit(False)).alias("exact_seen")))

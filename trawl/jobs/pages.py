@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from trawl.jobs import params
-from trawl.operators import fetch, links, recrawl
+from trawl.operators import fetch, graph, links, recrawl
 from trawl.sources import tables
 
 
@@ -136,6 +136,16 @@ def link_graph_edges(spark, tables_dir):
     return spark.read.parquet(location)
 
 
+def link_graph_changes(spark, tables_dir, cut: str = params.CHANGE_CUT):
+    """Links that appeared on or vanished from each page between two crawls."""
+    return links.link_graph_changes(tables.responses(spark, tables_dir), cut)
+
+
+def link_rank(spark, tables_dir):
+    """Pages ranked by the links that lead to them, to crawl and refresh important ones first."""
+    return graph.link_rank(links.link_graph_edges(tables.responses(spark, tables_dir)))
+
+
 def latest_snapshots(spark, tables_dir, n: int = params.SNAPSHOTS_KEPT):
     """The newest ``n`` captures of each URL, written as the snapshot table."""
     from trawl.session import new_location

@@ -6,6 +6,7 @@ use when called with just a session and a tables folder.
 """
 
 AS_OF = "2024-03-10 00:00:00"        # reporting time for queue, retry and robots-cache jobs
+ROUND_AT = "2024-03-16 00:00:00"     # time of the single crawl round whose outcomes are listed
 STARTED_AT = "2024-03-01 00:00:00"   # crawl start, for the summary's duration line
 CHANGE_CUT = "2024-03-08 00:00:00"   # boundary between the two crawls compared by content_changes
 BACKOFF_WINDOW_HOURS = 1             # look-back of domain-level backoff

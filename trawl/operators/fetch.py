@@ -44,14 +44,20 @@ def latest_capture(responses: DataFrame, key: str = "url") -> DataFrame:
             .filter(F.col("_rn") == 1).drop("_rn"))
 
 
+def size_error(cap: int = schemas.MAX_BODY_BYTES) -> Column:
+    """Why an HTML response is too large, by declared length first, then by its body; else NULL."""
+    is_html = html_gate(F.col("content_type"))
+    return (F.when(is_html & (F.col("content_length") > cap), F.concat(
+                F.lit("Response too large: "), F.col("content_length").cast("string"), F.lit(" bytes")))
+            .when(is_html & (F.octet_length("body") > cap), F.lit(f"Response body exceeded {cap} bytes")))
+
+
 def size_gate(responses: DataFrame, cap: int = schemas.MAX_BODY_BYTES) -> DataFrame:
     """resp_id, status, declared_over, actual_over, error, body_kept for HTML responses."""
     df = responses.filter(html_gate(F.col("content_type")))
     declared = F.coalesce(F.col("content_length") > cap, F.lit(False))
     actual = ~declared & F.coalesce(F.octet_length("body") > cap, F.lit(False))
-    error = (F.when(declared, F.concat(F.lit("Response too large: "),
-                                       F.col("content_length").cast("string"), F.lit(" bytes")))
-             .when(actual, F.lit(f"Response body exceeded {cap} bytes")))
+    error = size_error(cap)
     return df.select("resp_id", "status", declared.alias("declared_over"), actual.alias("actual_over"),
                      error.alias("error"),
                      F.when(error.isNull(), F.col("body")).alias("body_kept"))
@@ -95,7 +101,13 @@ LOOP_PREFIX = "Redirect loop detected at "
 
 def resolve_redirects(urls_df: DataFrame, responses: DataFrame,
                       max_hops: int = schemas.MAX_REDIRECTS) -> DataFrame:
-    """url, final_url, final_status, chain, hops, error for each distinct URL of ``urls_df``.
+    """url, final_url, final_status, chain, hops, error for each distinct URL of ``urls_df``."""
+    return follow_redirects(urls_df, responses, max_hops).drop("size_error")
+
+
+def follow_redirects(urls_df: DataFrame, responses: DataFrame,
+                     max_hops: int = schemas.MAX_REDIRECTS) -> DataFrame:
+    """``resolve_redirects`` with ``size_error``: why the final capture's body was refused, if it was.
 
     Each hop is one join of the still-redirecting URLs with the URLs' latest
     captures.  A hop's result is written to the work folder before the next
@@ -104,9 +116,10 @@ def resolve_redirects(urls_df: DataFrame, responses: DataFrame,
     """
     from trawl.session import new_location
     spark = urls_df.sparkSession
-    captures = latest_capture(responses).select(
+    captures = latest_capture(responses.select(                  # bodies stay where they are read
+        "url", "fetched_at", "resp_id", "status", "location", "error", size_error().alias("size_error"))).select(
         F.col("url").alias("_cap_url"), F.col("status").alias("_status"),
-        F.col("location").alias("_location"), F.col("error").alias("_error"))
+        F.col("location").alias("_location"), F.col("error").alias("_error"), "size_error")
     ranked = new_location(spark, "redirect_captures")            # ranked once, not again for every hop
     captures.write.parquet(ranked)
     captures = spark.read.schema(captures.schema).parquet(ranked)
@@ -117,7 +130,8 @@ def resolve_redirects(urls_df: DataFrame, responses: DataFrame,
         if hop == max_hops:
             done_parts.append(active.select(
                 "url", F.col("current").alias("final_url"), F.lit(0).alias("final_status"),
-                "chain", F.lit(TOO_MANY_REDIRECTS).alias("error"), F.lit(False).alias("_follow")))
+                "chain", F.lit(TOO_MANY_REDIRECTS).alias("error"), F.lit(None).cast("string").alias("size_error"),
+                F.lit(False).alias("_follow")))
             break
         step = _redirect_hop(active, captures)
         location = new_location(spark, "redirect_hop")
@@ -132,7 +146,7 @@ def resolve_redirects(urls_df: DataFrame, responses: DataFrame,
     for part in done_parts[1:]:
         out = out.unionByName(part)
     return out.select("url", "final_url", F.col("final_status").cast("int").alias("final_status"),
-                      "chain", F.size("chain").cast("int").alias("hops"), "error")
+                      "chain", F.size("chain").cast("int").alias("hops"), "error", "size_error")
 
 
 def _redirect_hop(active: DataFrame, captures: DataFrame) -> DataFrame:
@@ -167,4 +181,4 @@ def _redirect_hop(active: DataFrame, captures: DataFrame) -> DataFrame:
         F.when(follow, F.col("_resolved")).otherwise(F.col("current")).alias("final_url"),
         F.when(F.col("_outcome") == "invalid", F.lit(0)).otherwise(status).alias("final_status"),
         F.when(follow, F.concat("chain", F.array(F.col("current")))).otherwise(F.col("chain")).alias("chain"),
-        error.alias("error"), follow.alias("_follow"))
+        error.alias("error"), "size_error", follow.alias("_follow"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trawl.functions import html, urls
 from trawl.operators.fetch import html_gate, latest_capture
+from trawl.operators.frontier import ts
 
 
 def html_pages(responses: DataFrame) -> DataFrame:
@@ -19,11 +20,15 @@ def html_pages(responses: DataFrame) -> DataFrame:
     return responses.filter(html_gate(F.col("content_type")) & F.col("body").isNotNull())
 
 
-def crawlable_pages(responses: DataFrame) -> DataFrame:
-    """HTML pages whose status lets the crawler follow their links: 2xx, or 4xx except 429."""
+def _followable() -> F.Column:
+    """Statuses whose pages the crawler follows links of: 2xx, or 4xx except 429."""
     status = F.col("status")
-    followable = status.between(200, 299) | (status.between(400, 499) & (status != 429))
-    return html_pages(responses).filter(followable)
+    return status.between(200, 299) | (status.between(400, 499) & (status != 429))
+
+
+def crawlable_pages(responses: DataFrame) -> DataFrame:
+    """HTML pages whose status lets the crawler follow their links."""
+    return html_pages(responses).filter(_followable())
 
 
 def _clean(pages: DataFrame, *keep: str) -> DataFrame:
@@ -108,12 +113,14 @@ def normalized_page_links(pages: DataFrame, *keep: str) -> DataFrame:
     return urls.fence(df.drop("_raw", "_hrefs", "_parts", "_u"), "_links")
 
 
+def _kept_links() -> F.Column:
+    """The distinct in-scope links among ``_links``, in order."""
+    return F.array_distinct(F.transform(F.filter("_links", lambda e: e["in_scope"]), lambda e: e["u"]))
+
+
 def extract_links(responses: DataFrame) -> DataFrame:
     """resp_id, url, link, pos: ordered distinct in-scope normalised links of each page."""
-    df = normalized_page_links(crawlable_pages(responses))
-    kept = F.array_distinct(F.transform(F.filter("_links", lambda e: e["in_scope"]),
-                                        lambda e: e["u"]))
-    df = df.select("resp_id", "url", kept.alias("_kept"))
+    df = normalized_page_links(crawlable_pages(responses)).select("resp_id", "url", _kept_links().alias("_kept"))
     return (df.select("resp_id", "url", F.posexplode("_kept").alias("pos", "link"))
             .select("resp_id", "url", "link", F.col("pos").cast("int").alias("pos")))
 
@@ -135,12 +142,20 @@ def nofollow_filter(responses: DataFrame) -> DataFrame:
             .select("resp_id", "link", F.col("pos").cast("int").alias("pos"), "noindex"))
 
 
+def latest_page_links(responses: DataFrame) -> DataFrame:
+    """url, _links of each URL whose latest capture is a crawlable page.
+
+    Pages are parsed where they are read, so ranking the captures ships links and no bodies.
+    """
+    crawlable = html_gate(F.col("content_type")) & _followable()
+    parsed = normalized_page_links(responses.withColumn("body", F.when(crawlable, F.col("body"))), "fetched_at")
+    return latest_capture(parsed).filter(F.col("_links").isNotNull()).select("url", "_links")
+
+
 def link_graph_edges(responses: DataFrame) -> DataFrame:
     """src_url, dst_url, rel, pos: one edge per distinct normalised in-scope link of each URL's latest capture."""
-    pages = crawlable_pages(latest_capture(responses))
-    df = normalized_page_links(pages)
-    edges = df.select(F.col("url").alias("src_url"),
-                      F.explode(F.filter("_links", lambda e: e["in_scope"])).alias("e"))
+    edges = latest_page_links(responses).select(
+        F.col("url").alias("src_url"), F.explode(F.filter("_links", lambda e: e["in_scope"])).alias("e"))
     edges = edges.select("src_url", F.col("e.u").alias("dst_url"), F.col("e.rel").alias("rel"),
                          F.col("e.pos").cast("int").alias("pos"))
     return edges.groupBy("src_url", "dst_url", "rel").agg(F.min("pos").alias("pos"))
@@ -148,5 +163,26 @@ def link_graph_edges(responses: DataFrame) -> DataFrame:
 
 def page_links(responses: DataFrame) -> DataFrame:
     """url, link, pos: extract_links of each URL's latest capture (the crawl's link edges)."""
-    return extract_links(latest_capture(responses)).select("url", "link", "pos")
+    links = latest_page_links(responses).select("url", F.posexplode(_kept_links()).alias("pos", "link"))
+    return links.select("url", "link", F.col("pos").cast("int").alias("pos"))
 
+
+def link_graph_changes(responses: DataFrame, cut) -> DataFrame:
+    """src_url, dst_url, change: links that a page gained ('added') or lost ('removed') across ``cut``.
+
+    The newest page capture before ``cut`` is compared with the newest one from then on; URLs
+    without a page on either side are left out.  One aggregation per URL over link lists.
+    """
+    pages = normalized_page_links(crawlable_pages(responses), "fetched_at").select(
+        "url", "fetched_at", "resp_id", _kept_links().alias("links"))
+    before = F.col("fetched_at") < ts(cut)
+    order = F.struct("fetched_at", "resp_id")
+    both = pages.groupBy("url").agg(
+        F.max_by(F.when(before, F.col("links")), F.when(before, order)).alias("old"),
+        F.max_by(F.when(~before, F.col("links")), F.when(~before, order)).alias("new")).dropna()
+
+    def changed(links, change):
+        return F.transform(links, lambda u: F.struct(u.alias("dst_url"), F.lit(change).alias("change")))
+
+    return both.select(F.col("url").alias("src_url"), F.inline(F.concat(
+        changed(F.array_except("new", "old"), "added"), changed(F.array_except("old", "new"), "removed"))))

@@ -9,6 +9,7 @@ from trawl.functions import html, urls
 from trawl.operators.fetch import html_gate, kept_body, latest_capture, sha256_hex
 from trawl.operators.frontier import ts
 from trawl.operators.ranking import global_rank
+from trawl.session import stored
 
 EMPTY_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"  # SHA-256 of ''
 
@@ -64,17 +65,28 @@ def recrawl_queue(responses: DataFrame, default_days: int = 7) -> DataFrame:
                          (F.col("_grank") + 1).alias("priority"))
 
 
+def latest_hashes(responses: DataFrame) -> DataFrame:
+    """url, content_hash of each URL's latest capture, where it has a body."""
+    hashes = responses.select("url", "fetched_at", "resp_id", sha256_hex(kept_body()).alias("content_hash"))
+    latest = latest_capture(urls.fence(hashes, "content_hash"))  # hashes are ranked, bodies stay where they were read
+    return latest.select("url", "content_hash").filter(F.col("content_hash") != EMPTY_SHA256)
+
+
 def duplicate_content(responses: DataFrame) -> DataFrame:
     """content_hash, copies, keeper, urls for bodies shared by two or more URLs."""
-    hashes = urls.fence(responses.select("url", "fetched_at", "resp_id", sha256_hex(kept_body()).alias("content_hash")), "content_hash")
-    df = latest_capture(hashes).select("url", "content_hash")   # hashes are ranked, bodies stay where they were read
-    df = df.filter(F.col("content_hash") != EMPTY_SHA256)
-    return (df.groupBy("content_hash")
+    return (latest_hashes(responses).groupBy("content_hash")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("url").alias("keeper"),
                  F.sort_array(F.collect_list("url")).alias("urls"))
             .filter(F.col("copies") >= 2))
 
 
+def content_ties(responses: DataFrame) -> DataFrame:
+    """a, b: each URL with the smallest URL of the same content, however many share it."""
+    hashes = stored(latest_hashes(responses), "content_hashes")
+    keepers = hashes.groupBy("content_hash").agg(F.min("url").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return hashes.join(keepers, "content_hash").select(F.col("url").alias("a"), "b")
+
+
 def spa_candidates(responses: DataFrame, min_chars: int = 2000) -> DataFrame:
     """resp_id, url, body_chars of newest captures that are HTML with no anchors but much text."""
     body = kept_body_no_status()
@@ -92,10 +104,15 @@ def kept_body_no_status(cap: int = 5_242_880):
     return F.when(html_gate(F.col("content_type")) & ~over, F.col("body"))
 
 
+def redirect_targets(resolved: DataFrame) -> DataFrame:
+    """url, target: the normalised page that each URL's redirects reach, if they reach one."""
+    ok = resolved.filter(F.col("error").isNull() & F.col("final_status").between(200, 299))
+    return (urls.normalize_column(ok, "final_url", None, "target").filter(F.col("target").isNotNull())
+            .select("url", "target"))
+
+
 def redirect_dedup(resolved: DataFrame) -> DataFrame:
     """target, members, keeper, urls: URLs whose redirects end at the same normalised 2xx target."""
-    ok = resolved.filter(F.col("error").isNull() & F.col("final_status").between(200, 299))
-    df = urls.normalize_column(ok, "final_url", None, "target").filter(F.col("target").isNotNull())
-    return (df.groupBy("target")
+    return (redirect_targets(resolved).groupBy("target")
             .agg(F.countDistinct("url").alias("members"), F.min("url").alias("keeper"),
                  F.sort_array(F.collect_set("url")).alias("urls")))

@@ -74,45 +74,3 @@ def domain_backoff(events: DataFrame, as_of, window_hours: int = 1) -> DataFrame
     backoff = F.least(F.lit(5000) * F.pow(F.lit(3), F.col("hits") - 1), F.lit(60000)).cast("long")
     return (hits.withColumn("backoff_ms", backoff)
             .withColumn("until", plus_ms(F.col("last_hit"), F.col("backoff_ms"))))
-
-
-BITMAP_BITS = 32768  # bits per bitmap bucket of Spark's bitmap functions
-
-
-def bloom_size(n: int, p: float) -> tuple[int, int]:
-    """(m bits, k hashes) of a Bloom filter for ``n`` keys at false-positive rate ``p``."""
-    import math
-    n = max(n, 1)
-    m = max(BITMAP_BITS, int(math.ceil(-n * math.log(p) / (math.log(2) ** 2))))
-    k = max(1, int(round(m / n * math.log(2))))
-    return m, k
-
-
-def _bloom_positions(key: Column, m: int, k: int) -> Column:
-    """k bit positions (1-based) by double hashing: (h1 + i*h2) mod m."""
-    h1 = F.xxhash64(key)
-    h2 = F.hash(key).cast("long")
-    return F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                       lambda i: F.pmod(h1 + i.cast("long") * h2, F.lit(m)) + 1)
-
-
-def bloom_filter(keys: DataFrame, key: str, m: int, k: int) -> DataFrame:
-    """The filter as rows (bucket, bitmap): each bitmap covers 32,768 of the m bits."""
-    pos = keys.select(F.explode(_bloom_positions(F.col(key), m, k)).alias("p"))
-    return (pos.groupBy(F.bitmap_bucket_number("p").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bitmap")))
-
-
-def bloom_contains(probes: DataFrame, key: str, bloom: DataFrame, m: int, k: int) -> DataFrame:
-    """probes + ``maybe_seen``: all k bits of the key are set (never false for a member)."""
-    pos = probes.select(key, F.explode(_bloom_positions(F.col(key), m, k)).alias("p"))
-    pos = pos.select(key, F.bitmap_bucket_number("p").alias("bucket"),
-                     F.bitmap_bit_position("p").alias("bit"))
-    hit = pos.join(bloom, "bucket", "left")
-    byte = F.col("bitmap").substr((F.floor(F.col("bit") / 8) + 1).cast("int"), F.lit(1))
-    value = F.conv(F.hex(byte), 16, 10).cast("int")
-    bit_set = (F.floor(value / F.pow(F.lit(2), F.col("bit") % 8)) % 2) == 1
-    flags = hit.select(key, F.coalesce(bit_set, F.lit(False)).alias("_set"))
-    verdict = flags.groupBy(key).agg(F.min(F.col("_set").cast("int")).alias("_all"))
-    return probes.join(verdict, key, "left").withColumn(
-        "maybe_seen", F.coalesce(F.col("_all") == 1, F.lit(False))).drop("_all")

@@ -7,7 +7,7 @@ aggregate) whatever the domain skew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trawl.operators.frontier import ts
@@ -125,3 +125,26 @@ def domain_report(frontier: DataFrame, domain_info: DataFrame, default_delay: in
         "max_depth", F.coalesce("crawl_delay_ms", F.lit(default_delay)).cast("int").alias("crawl_delay_ms"),
         F.coalesce((done_failed > 0) & (F.col("s429") / done_failed > RATE_LIMIT_SHARE), F.lit(False))
         .alias("rate_limit_warning"))
+
+
+def frontier_growth(snapshots: DataFrame) -> DataFrame:
+    """round, inserted, claimed, done, failed, retried: each stored round against the one before it.
+
+    A URL's rows are put in round order, so that one shuffle by URL compares every pair of rounds.
+    """
+    rounds = snapshots.select("round").distinct().withColumn(
+        "before", F.lag("round").over(Window.orderBy("round")))          # one row a round, not a URL
+    newest = F.struct("updated_at", "snap_id")
+    rows = snapshots.groupBy("url", "round").agg(
+        F.max_by(F.struct("status", "retry_count", "updated_at"), newest).alias("now"))
+    by_round = Window.partitionBy("url").orderBy("round")
+    rows = (rows.withColumn("last_round", F.lag("round").over(by_round)).withColumn("last", F.lag("now").over(by_round))
+            .join(F.broadcast(rounds), "round"))
+    kept = F.coalesce(F.col("last_round") == F.col("before"), F.lit(False))
+    claimed = kept & (F.col("now.updated_at") > F.col("last.updated_at"))
+    retried = (F.col("now.status") == "pending") & (F.col("now.retry_count") > F.col("last.retry_count"))
+    return rows.groupBy("round").agg(
+        F.count_if(~kept).alias("inserted"), F.count_if(claimed).alias("claimed"),
+        F.count_if(claimed & (F.col("now.status") == "done")).alias("done"),
+        F.count_if(claimed & (F.col("now.status") == "failed")).alias("failed"),
+        F.count_if(claimed & retried).alias("retried"))

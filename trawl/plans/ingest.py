@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trawl import schemas
 from trawl.functions import urls as U
-from trawl.operators.fetch import html_gate, sha256_hex
+from trawl.operators.fetch import html_gate, sha256_hex, size_error
 
 
 def validate_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -29,11 +29,7 @@ def response_table(good: DataFrame, cap: int = schemas.MAX_BODY_BYTES) -> DataFr
     actual = F.coalesce(F.octet_length("body") > cap, F.lit(False))
     oversize = is_html & (declared | actual)
     body = F.when(is_html & ~oversize & (F.col("status") != 0), F.col("body"))
-    error = F.coalesce(
-        F.col("error"),
-        F.when(declared, F.concat(F.lit("Response too large: "),
-                                            F.col("content_length").cast("string"), F.lit(" bytes"))),
-        F.when(actual, F.lit(f"Response body exceeded {cap} bytes")))
+    error = F.coalesce(F.col("error"), size_error(cap))
     return good.select("resp_id", "url", "fetched_at", "status", is_html.alias("is_html"),
                        oversize.alias("oversize"), body.alias("body"), sha256_hex(body).alias("content_hash"),
                        error.alias("error"))

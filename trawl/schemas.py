@@ -92,6 +92,20 @@ REGION_OWNERS = T.StructType([
     T.StructField("region", T.StringType()),
 ])
 
+# One cache row per domain as a crawler node holds it.
+NODE_DOMAIN_INFO = T.StructType([T.StructField("cache_id", T.LongType()), *DOMAIN_INFO.fields])
+
+# The whole frontier after each crawl round.
+ROUND_SNAPSHOTS = T.StructType([
+    T.StructField("snap_id", T.LongType()),
+    T.StructField("round", T.IntegerType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("retry_count", T.IntegerType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("updated_at", T.TimestampType()),
+])
+
 TABLES = {
     "url_frontier": FRONTIER,
     "fetch_responses": RESPONSES,
@@ -102,6 +116,9 @@ TABLES = {
     "sitemap_docs": SITEMAP_DOCS,
     "seed_urls": SEEDS,
     "region_owners": REGION_OWNERS,
+    "redirect_captures": RESPONSES,
+    "node_domain_info": NODE_DOMAIN_INFO,
+    "round_snapshots": ROUND_SNAPSHOTS,
 }
 
 # Frontier status values allowed by the table's check constraint.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings every job relies on: UTC wall clock for timestamp literals and
 # date partitioning, adaptive execution for runtime skew splitting and
@@ -55,3 +55,10 @@ def new_location(spark: SparkSession, name: str) -> str:
 def kept_location(spark: SparkSession, name: str, state: str | None) -> str:
     """``name`` below the caller's folder ``state``, the same on every run; a fresh location without one."""
     return f"{state.rstrip('/')}/{name}" if state else new_location(spark, name)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the work folder and read it back, so that later steps start from files."""
+    location = new_location(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)

@@ -37,6 +37,11 @@ def responses(spark, tables_dir):
     return read_table(spark, tables_dir, "fetch_responses")
 
 
+def all_captures(spark, tables_dir):
+    """Page captures and the captures of redirect chains together."""
+    return responses(spark, tables_dir).unionByName(read_table(spark, tables_dir, "redirect_captures"))
+
+
 def events(spark, tables_dir):
     return read_table(spark, tables_dir, "crawl_events")
 
@@ -63,3 +68,11 @@ def seeds(spark, tables_dir):
 
 def region_owners(spark, tables_dir):
     return read_table(spark, tables_dir, "region_owners")
+
+
+def node_domain_info(spark, tables_dir):
+    return read_table(spark, tables_dir, "node_domain_info")
+
+
+def round_snapshots(spark, tables_dir):
+    return read_table(spark, tables_dir, "round_snapshots")

@@ -26,6 +26,12 @@ from trawl.operators import events as ev
 from trawl.session import kept_location
 from trawl.sources import tables
 
+FRONTIER_TABLE = "streamed_frontier"
+STREAMED_FRONTIER = T.StructType([schemas.FRONTIER[c] for c in (
+    "url", "status", "discovered_at", "updated_at", "next_fetch_at", "http_status", "retry_count")]
+    + [T.StructField("claims", T.LongType())])
+
+
 def event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_stream(spark, tables_dir, "crawl_events")
 
@@ -108,6 +114,36 @@ def stream_progress(spark: SparkSession, stream: DataFrame, seconds: int = 30, s
     return upserted_aggregate(spark, agg, ["window_start"], "progress", state=state)
 
 
+def stream_frontier(spark: SparkSession, stream: DataFrame, state: str | None = None) -> DataFrame:
+    """The frontier as the events tell it, one row per URL; ``stored_frontier`` reads it in other jobs.
+
+    Each column follows the newest event that sets it, so the order of arrival doesn't matter.
+    """
+    kind, moment = F.col("kind"), ("ts", "event_id")
+    known = deduplicated(stream.filter(kind.isin(ev.KINDS)))
+    sets_http = kind.isin("done", "retry") | ((kind == "failed") & F.col("http_status").isNotNull())
+    agg = known.groupBy("url").agg(
+        F.max(F.when(kind != "discovered", F.struct(*moment, "kind"))).alias("last"),
+        F.min(F.when(kind == "discovered", F.col("ts"))).alias("discovered_at"),
+        F.max(F.when(kind == "retry", F.struct(*moment, "retry_count", "next_fetch_at"))).alias("retry"),
+        F.max(F.when(sets_http, F.struct(*moment, "http_status"))).alias("answer"),
+        F.count_if(kind == "claimed").alias("claims"))
+    last = F.col("last.kind")
+    rows = agg.select(
+        "url", F.when(last == "claimed", F.lit("in_progress")).when(last == "done", F.lit("done"))
+        .when(last.isin("failed", "robots_denied"), F.lit("failed")).otherwise(F.lit("pending")).alias("status"),
+        "discovered_at", F.coalesce("last.ts", "discovered_at").alias("updated_at"),
+        F.when(F.col("retry").isNull(), F.col("discovered_at")).otherwise(F.col("retry.next_fetch_at")).alias("next_fetch_at"),
+        F.col("answer.http_status").alias("http_status"),
+        F.when(F.col("retry").isNull(), F.lit(0)).otherwise(F.col("retry.retry_count")).alias("retry_count"), "claims")
+    return upserted_aggregate(spark, rows, ["url"], FRONTIER_TABLE, state=state)
+
+
+def stored_frontier(spark: SparkSession, state: str) -> DataFrame:
+    """The frontier that ``stream_frontier`` keeps in the folder ``state``, as of its last run."""
+    return latest_per_key(spark, kept_location(spark, FRONTIER_TABLE, state), ["url"], STREAMED_FRONTIER)
+
+
 # ---------------------------------------------------------------- per-key recomputation
 
 STORE_BUCKETS = 64  # hash buckets of the event store; a batch reads only the buckets it touched
