@@ -36,7 +36,7 @@ def test_bfs_depth_matches_python_bfs(spark, tables_dir):
     assert got == expected
 
 
-def test_bloom_filter_has_no_false_negatives(spark, tables_dir):
+def test_seen_filter_has_no_false_negatives(spark, tables_dir):
     rows = frontier.approx_seen_filter(spark, tables_dir).collect()
     assert all(r.maybe_seen for r in rows if r.exact_seen)
     unseen = [r for r in rows if not r.exact_seen]
