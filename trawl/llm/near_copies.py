@@ -16,9 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawl.llm.components import components
 from trawl.llm.storage import parts, stored
 from trawl.llm.words import LOWER
+from trawl.operators.graph import components
 
 SHINGLE, RADIUS = 3, 2
 _SEED = 42
@@ -134,7 +134,7 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -
     """
     prints = stored(with_fingerprint(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"), "fingerprints")
     nodes = stored(prints.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("first")), "nodes")
-    roots = components(fingerprint_links(nodes, radius)).select(F.col("a").alias("print"), F.col("b").alias("root"))
+    roots = components(fingerprint_links(nodes, radius), stored).select(F.col("a").alias("print"), F.col("b").alias("root"))
     rooted = nodes.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     member = rooted.join(least, "root").select(F.col("print").alias("fingerprint"), "component_id")
