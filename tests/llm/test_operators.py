@@ -133,6 +133,13 @@ def test_language_model_counts_and_gain(frame, texts):
     assert len(rows) == len(texts)
 
 
+def test_language_model_learns_word_order_from_every_document(spark):
+    # made-up texts, each with a word pair of its own
+    docs = [(i, f"left{i} right{i} " * 300, True) for i in range(30)]
+    rows = language_model.score(spark.createDataFrame(docs, "doc_id long, text string, training boolean").coalesce(1), "training").collect()
+    assert len(rows) == 30 and all(r["score"] > r["base_score"] + 100 for r in rows)
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: earlier_strings.remove_earlier_strings(d), lambda d: repeated_passages.remove_repeated_passages(d),
     near_copies.near_copies, lambda d: quality.judge(d, quality.references(d)), lambda d: mixing.mix(d),

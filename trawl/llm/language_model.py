@@ -24,6 +24,8 @@ SIDE, ROWS = 32, 1 << 13        # classes, and cells in each; rows of each weigh
 SMOOTHING = 0.1
 _END = np.uint64(0x51ED270B9D6C2A3F)
 _BATCH = 1 << 13
+_SAFE = 80                      # sums of so large powers of e still fit a float
+_SHORT = 8
 _COLUMNS = [f"w{i}" for i in range(SIDE)]
 
 
@@ -60,10 +62,11 @@ def features(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    x = weights[rows[0]]
+    x = weights.take(rows[0], axis=0)
     for r in rows[1:]:
-        x += weights[r]
-    x -= x.max(axis=1, keepdims=True)
+        x += weights.take(r, axis=0)
+    if max(x.max(), -x.min()) > _SAFE:
+        x -= x.max(axis=1, keepdims=True)
     np.exp(x, out=x)
     x /= x.sum(axis=1, keepdims=True)
     return x
@@ -81,20 +84,35 @@ def context_gain(weights: np.ndarray, cell_chance: np.ndarray, tokens: np.ndarra
     return out
 
 
+def _sums(values: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sum of the values in each run of ``order``; runs start at ``first``, and most are short."""
+    size = np.diff(first, append=len(order))
+    out = values.take(order[first], axis=0)
+    more = np.flatnonzero((size > 1) & (size <= _SHORT))
+    for k in range(1, _SHORT):
+        out[more] += values.take(order[first[more] + k], axis=0)
+        more = more[size[more] > k + 1]
+    for i in np.flatnonzero(size > _SHORT):
+        out[i] = values.take(order[first[i]:first[i] + size[i]], axis=0).sum(axis=0)
+    return out
+
+
 def learn(weights: np.ndarray, squares: np.ndarray, tokens: np.ndarray, starts: np.ndarray, rate: float) -> None:
     """One pass of adaptive gradient steps over the tokens, in place."""
-    targets = cells(tokens)
+    tables = list(zip(features(tokens, starts), cells(tokens)))
     for i in range(0, len(tokens), _BATCH):
         part = slice(i, i + _BATCH)
-        for rows, target in zip(features(tokens, starts), targets):
+        for rows, target in tables:
             miss = -_chances(weights, rows[:, part])
             miss[np.arange(len(miss)), target[part]] += 1
-            for r in rows[:, part]:
-                order = np.argsort(r)
-                at, first = np.unique(r[order], return_index=True)
-                step = np.add.reduceat(miss[order], first, axis=0)
-                squares[at] += (step * step).mean(axis=1)
-                weights[at] += rate * step / np.sqrt(squares[at])[:, None]
+            for r in rows[:, part].astype(np.uint16):    # short integers sort in linear time
+                order = np.argsort(r, kind="stable")
+                ordered = r[order]
+                first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+                at, step = ordered[first], _sums(miss, order, first)
+                square = squares[at] + (step * step).mean(axis=1)
+                squares[at] = square
+                weights[at] += step * (rate / np.sqrt(square))[:, None]
 
 
 def without_context(cell_chance: np.ndarray) -> np.ndarray:
@@ -106,11 +124,10 @@ def without_context(cell_chance: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train(texts: DataFrame, cell_chance: np.ndarray, passes: int = 2, share: int = 8, rate: float = 0.05) -> np.ndarray:
-    """Weights learnt from one in ``share`` of ``texts`` (doc_id, text); averaged after each pass."""
+def train(texts: DataFrame, cell_chance: np.ndarray, passes: int = 2, rate: float = 0.05) -> np.ndarray:
+    """Weights learnt from all ``texts`` (text); averaged over the tasks after each pass."""
     spark = texts.sparkSession
     weights = without_context(cell_chance)
-    some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text")
     for _ in range(passes):
         shared = spark.sparkContext.broadcast(weights)
 
@@ -123,7 +140,7 @@ def train(texts: DataFrame, cell_chance: np.ndarray, passes: int = 2, share: int
             yield pa.record_batch([pa.array(touched.astype(np.int32)), *[pa.array(own[touched, i]) for i in range(SIDE)]], ["row", *_COLUMNS])
 
         schema = ", ".join(["row int", *[f"{c} float" for c in _COLUMNS]])
-        mean = some.mapInArrow(learnt, schema).groupBy("row").agg(*[F.avg(c).alias(c) for c in _COLUMNS]).toArrow()
+        mean = texts.mapInArrow(learnt, schema).groupBy("row").agg(*[F.avg(c).alias(c) for c in _COLUMNS]).toArrow()
         weights = weights.copy()
         weights[mean["row"].to_numpy()] = np.stack([mean[c].to_numpy() for c in _COLUMNS], axis=1) if len(mean) else 0
     return weights
@@ -170,7 +187,7 @@ def score(docs: DataFrame, training: str, common: int = 1 << 16) -> DataFrame:
     hashes = top["token"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     shared = spark.sparkContext.broadcast(Scorer(
-        train(learnt_from.select("doc_id", "text"), cell_chance), cell_chance, hashes[order],
+        train(learnt_from.select("text"), cell_chance), cell_chance, hashes[order],
         top["count"].to_numpy()[order], sums[0], sums[1]))
 
     def scored(batches):
