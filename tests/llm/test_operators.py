@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -70,6 +71,19 @@ def test_quality_rejects_noise_only(frame, spark, texts):
     assert kept == {1: True, 2: False}
 
 
+def test_quality_rejects_texts_without_common_words(frame, spark, texts):
+    clean = next(t for _, t in texts if len(t.split()) > 200 and not brute.quality_counts(t)[5])
+    draw = random.Random(6)
+    noise = " ".join("".join(draw.choices("bcdfghklmnprstvz", k=draw.randint(2, 9))) for _ in range(300))   # made-up words
+    made = spark.createDataFrame([(1, clean), (2, noise)], "doc_id long, text string")
+    refs = quality.references(frame)
+    # a made-up language whose words hardly recur, in other letters: its clean texts pass, Latin noise does not
+    rare = ([0.0, 0.0, 0.0, 0.05, 0.95], {"また": 0.01})
+    other = spark.createDataFrame([(3, " ".join(chr(0x4E00 + i) * 5 for i in range(300)))], "doc_id long, text string")
+    for known, docs, expected in ((refs, made, {1: True, 2: False}), ([*refs, rare], made.union(other), {1: True, 2: False, 3: True})):
+        assert {r["doc_id"]: r["quality"]["kept"] for r in quality.judge(docs, known).collect()} == expected
+
+
 def test_shards_grow_by_taking_rows_in(spark):
     keys = spark.range(20_000).withColumnRenamed("id", "key")
     for n in (1, 8, 200):

@@ -2,14 +2,18 @@
 
 Language references are histograms over the corpus itself: the shares of character classes and of
 each language's most common words.  A document is compared with every reference by Jensen-Shannon
-distance, and its nearest reference counts; short documents, whose histograms are noise, pass.
+distance, and passes if one reference is near enough; short documents, whose histograms are noise,
+pass.  A text without common words is never near to a reference whose common words are frequent.
 All steps are column expressions over whole texts, and no text is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import string
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +27,10 @@ SYMBOLS = r"#*$%&|<>"
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 #: Largest distances (0 to 1) to the nearest reference, and the words from which they hold.
 MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE, WORD_HISTOGRAM_FROM = 0.28, 0.45, 100
+#: The word limit is at most this part of a reference's distance to a text without common words.
+MAX_OF_WORDLESS = 0.9
+#: Where common words are rarer, clean texts may lack them, and the character classes decide.
+MIN_COMMON_SHARE = 0.2
 
 
 def _count(text: Column, characters: str) -> Column:
@@ -70,6 +78,16 @@ def _distance(divergence: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
+def word_limit(words: dict[str, float]) -> float | None:
+    """Largest word distance to a reference; None if its common words are too rare to tell."""
+    common = min(sum(words.values()), 1.0)
+    if common < MIN_COMMON_SHARE:
+        return None
+    rest = 1 - common
+    wordless = (common + math.log2(2 / (1 + rest)) + (rest * math.log2(2 * rest / (1 + rest)) if rest else 0)) / 2
+    return min(MAX_WORD_DISTANCE, MAX_OF_WORDLESS * math.sqrt(wordless))
+
+
 def judge(docs: DataFrame, refs: list, text: str = "text", out: str = "quality") -> DataFrame:
     """Add the struct ``out``: the counts, both distances, base_failed and kept.
 
@@ -108,25 +126,29 @@ def judge(docs: DataFrame, refs: list, text: str = "text", out: str = "quality")
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("_dup_lines"),
         F.coalesce(repeated, F.lit(0)).cast("long").alias("_repeated"),
         *[_count(text_, c).alias(f"_{name}") for name, c in CLASSES.items()], counts.alias("_counts"))
-    class_distance, word_distance = F.lit(0.0), F.lit(0.0)
+    class_distance, divergences, near = F.lit(0.0), F.array(F.lit(0.0)), F.lit(True)
     if refs:
         shares = [F.col(f"_{name}") / F.greatest("_chars", F.lit(1)) for name in CLASSES]
         shares.append(1 - sum(shares[1:], shares[0]))
-        class_distance = _distance(F.least(*[sum((_part(p, F.lit(q)) for p, q in zip(shares, classes)), F.lit(0.0))
-                                             for classes, _ in refs], F.lit(1.0)))
+        by_class = [sum((_part(p, F.lit(q)) for p, q in zip(shares, classes)), F.lit(0.0)) for classes, _ in refs]
+        class_distance = _distance(F.least(*by_class, F.lit(1.0)))
         table = F.array(*[F.array(*[F.struct(F.lit(w).alias("w"), F.lit(float(q)).alias("q")) for w, q in words.items()])
                           for _, words in refs])
         share = lambda x: F.coalesce(F.try_element_at("_counts", x["w"]), F.lit(0)) / F.greatest("_n", F.lit(1))
-        summed = F.transform(table, lambda words: F.aggregate(
+        divergences = F.transform(table, lambda words: F.aggregate(
             words, F.struct(F.lit(0.0).alias("d"), F.lit(1.0).alias("p"), F.lit(1.0).alias("q")),
             lambda s, x: F.struct((s["d"] + _part(share(x), x["q"])).alias("d"), (s["p"] - share(x)).alias("p"),
                                   (s["q"] - x["q"]).alias("q")),
             lambda s: s["d"] + _part(F.greatest(s["p"], F.lit(0.0)), F.greatest(s["q"], F.lit(0.0)))))
-        word_distance = _distance(F.array_min(summed))
-    steps = steps.select("*", class_distance.alias("_class_distance"), word_distance.alias("_word_distance"))
+        limits = [word_limit(words) for _, words in refs]
+        near = reduce(or_, [_distance(by_class[i]) <= MAX_CLASS_DISTANCE if limit is None
+                            else _distance(F.get("_divergences", F.lit(i))) <= limit for i, limit in enumerate(limits)])
+    steps = steps.select("*", divergences.alias("_divergences"))
+    steps = steps.select("*", class_distance.alias("_class_distance"), _distance(F.array_min("_divergences")).alias("_word_distance"),
+                         near.alias("_near"))
     base_failed = (F.col("_n") < MIN_WORDS) | (100 * F.col("_repeated") > MAX_REPEATED_PERCENT * F.col("_n"))
     strange = ((F.col("_class_distance") > MAX_CLASS_DISTANCE)
-               | ((F.col("_n") >= WORD_HISTOGRAM_FROM) & (F.col("_word_distance") > MAX_WORD_DISTANCE)))
+               | ((F.col("_n") >= WORD_HISTOGRAM_FROM) & ~F.col("_near")))
     # the one-row generator keeps filters on the verdict from copying all steps into themselves
     return steps.select(*columns, F.explode(F.array(F.struct(
         F.col("_n").alias("n_words"), F.col("_chars").alias("word_chars"), F.col("_symbols").alias("n_symbols"),
