@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from trawl.llm import (decontamination, earlier_strings, language, language_model, line_templates, mixing, near_copies,
-                       quality, repeated_passages, sharding)
+                       quality, repeated_passages, sharding, subwords)
 from trawl.llm.storage import read_documents
 
 
+def _tokenizer(folder: str | None, name: str) -> str:
+    """The path of a vocabulary file, in the folder that TOKENIZER_DIR names unless another is given."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def shard_documents(spark, tables_dir, shards: int = 8):
     """Shard, slot and next shard of every document, by doc_id."""
     text = F.coalesce("text", F.lit(""))
@@ -82,3 +89,13 @@ def score_documents(spark, tables_dir):
     docs = read_documents(spark, tables_dir).select("doc_id", "text", (~held_out).alias("training"))
     return language_model.score(docs, "training").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def encode_subwords(spark, tables_dir, tokenizer_dir: str | None = None):
+    """Piece ids of every document, and the text that they decode to."""
+    model = _tokenizer(tokenizer_dir, "piece_bpe_32k.model")
+    encoded = subwords.encode(read_documents(spark, tables_dir).select("doc_id", "text"), model)
+    decoded = subwords.decode(encoded.select("doc_id", "ids"), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
