@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from trawl.llm import (decontamination, earlier_strings, language, language_model, line_templates, mixing, near_copies,
-                       quality, repeated_passages, sharding, subwords)
+                       quality, repeated_passages, sharding, subwords, token_alignment)
 from trawl.llm.storage import read_documents
 
 
@@ -99,3 +99,12 @@ def encode_subwords(spark, tables_dir, tokenizer_dir: str | None = None):
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def align_tokenizers(spark, tables_dir, tokenizer_dir: str | None = None):
+    """Groups and links between the byte-level tokens and the SentencePiece tokens of every document."""
+    files = [_tokenizer(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align(read_documents(spark, tables_dir).select("doc_id", "text"), *files).select("doc_id", "alignment.*")
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    rated = token_alignment.rate_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
