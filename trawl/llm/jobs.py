@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from trawl.llm import (decontamination, earlier_strings, language, language_model, line_templates, mixing, near_copies,
-                       quality, repeated_passages, sharding, subwords, token_alignment)
+from trawl.llm import (collocations, decontamination, earlier_strings, language, language_model, line_templates, mixing,
+                       near_copies, quality, repeated_passages, sharding, subwords, token_alignment)
 from trawl.llm.storage import read_documents
 
 
@@ -108,3 +108,8 @@ def align_tokenizers(spark, tables_dir, tokenizer_dir: str | None = None):
     digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     rated = token_alignment.rate_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"))
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def find_collocations(spark, tables_dir):
+    """The strongest phrases of each language."""
+    return collocations.collocations(read_documents(spark, tables_dir).select("text", "lang"))
