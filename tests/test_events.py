@@ -4,7 +4,7 @@ import datetime as dt
 
 from trawl.operators import events as ev
 from trawl.sources import tables
-from trawl.streaming import jobs as st
+from trawl.streaming import jobs as st, timers
 
 
 def _distinct(rows):
@@ -67,14 +67,14 @@ def test_streaming_equals_batch(spark, tables_dir):
     cols = ["url", "first_ts", "event_id"]
     assert _as_set(st.stream_dedup(spark, stream), cols) == _as_set(ev.first_discoveries(e), cols)
     cols = ["event_id", "early_claim"]
-    assert _as_set(st.stream_retry(spark, stream), cols) == _as_set(ev.retry_schedule(e), cols)
+    assert _as_set(timers.stream_retry(spark, stream), cols) == _as_set(ev.retry_schedule(e), cols)
     cols = ["event_id", "stalled_at"]
-    assert _as_set(st.stream_stalled(spark, stream), cols) == _as_set(ev.stalled_claims(e), cols)
+    assert _as_set(timers.stream_stalled(spark, stream), cols) == _as_set(ev.stalled_claims(e), cols)
     cols = ["domain", "kind", "events", "last_ts"]
     assert _as_set(st.stream_domain_counts(spark, stream), cols) == _as_set(ev.domain_kind_counts(e), cols)
     info = tables.domain_info(spark, tables_dir)
     cols = ["event_id", "last_done", "gap_ms"]
-    assert (_as_set(st.stream_politeness(spark, stream, info), cols)
+    assert (_as_set(timers.stream_politeness(spark, stream, info), cols)
             == _as_set(ev.politeness_violations(e, info), cols))
     ingested = st.ingest_events(spark, stream, _fresh(spark, "events"), _fresh(spark, "events_ckpt"))
     assert ingested.count() == e.dropDuplicates(["event_id"]).count()

@@ -9,7 +9,7 @@ from trawl.jobs import params
 from trawl.operators import events as ev, frontier as fr, scale
 from trawl.session import kept_location, new_location
 from trawl.sources import tables
-from trawl.streaming import jobs as st
+from trawl.streaming import jobs as st, timers
 
 
 def politeness_violations(spark, tables_dir):
@@ -97,15 +97,19 @@ def stream_frontier(spark, tables_dir, state: str | None = None):
 
 def stream_politeness(spark, tables_dir, state: str | None = None):
     """Streaming politeness audit, equal to the batch audit under late data."""
-    return st.stream_politeness(spark, st.event_stream(spark, tables_dir),
-                                tables.domain_info(spark, tables_dir), state)
+    return timers.stream_politeness(spark, st.event_stream(spark, tables_dir), tables.domain_info(spark, tables_dir), state)
 
 
 def stream_retry(spark, tables_dir, state: str | None = None):
-    """Streaming retry schedule with early-claim flags."""
-    return st.stream_retry(spark, st.event_stream(spark, tables_dir), state=state)
+    """Streaming retry schedule with early-claim flags, whether or not a retry has fallen due yet."""
+    return timers.stream_retry(spark, st.event_stream(spark, tables_dir), state).drop("status")
 
 
 def stream_stalled(spark, tables_dir, timeout_minutes: int = schemas.STALLED_MINUTES, state: str | None = None):
     """Streaming detection of claims with no outcome within the timeout."""
-    return st.stream_stalled(spark, st.event_stream(spark, tables_dir), timeout_minutes, state)
+    return timers.stream_stalled(spark, st.event_stream(spark, tables_dir), timeout_minutes, state).drop("status")
+
+
+def stream_seen_expiry(spark, tables_dir, expiry_seconds: int = 86_400, state: str | None = None):
+    """Discovered URLs that go to the queue: each once, and again only after its entry has expired."""
+    return timers.stream_seen(spark, st.event_stream(spark, tables_dir), expiry_seconds, state)

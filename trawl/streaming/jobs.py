@@ -6,17 +6,11 @@ checkpoint, and stop, so a scheduler can rerun them and a restart continues
 from the checkpoint.  Writes go to folders keyed by the micro-batch id and are
 overwritten when a batch is replayed, which makes every sink exactly-once.
 
-Repeated deliveries are identical rows.  They are dropped with a watermark on
-the *arrival* time ``ingested_at``: an original event is never late on its own
-arrival time, and a re-delivered copy carries its original's ``ingested_at``,
-so copies either meet the kept key in state or arrive behind the watermark and
-are dropped.  Event-time lateness (``ts``) never drops anything.
+Repeated deliveries are identical rows, dropped by their event_id however late they come.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,67 +136,3 @@ def stream_frontier(spark: SparkSession, stream: DataFrame, state: str | None =
 def stored_frontier(spark: SparkSession, state: str) -> DataFrame:
     """The frontier that ``stream_frontier`` keeps in the folder ``state``, as of its last run."""
     return latest_per_key(spark, kept_location(spark, FRONTIER_TABLE, state), ["url"], STREAMED_FRONTIER)
-
-
-# ---------------------------------------------------------------- per-key recomputation
-
-STORE_BUCKETS = 64  # hash buckets of the event store; a batch reads only the buckets it touched
-
-
-def keyed_recompute(spark: SparkSession, stream: DataFrame, key: str,
-                    compute: Callable[[DataFrame], DataFrame], name: str,
-                    buckets: int = STORE_BUCKETS, state: str | None = None) -> DataFrame:
-    """Exact event-time results under arbitrary lateness.
-
-    Each micro-batch appends its events to a store, then recomputes ``compute``
-    (the batch operator) for the keys it touched, over all stored events of those
-    keys, and writes the result as that keys' new version.  The final answer is,
-    per key, the rows of its newest version, which equals the batch answer over
-    everything received.  The store is partitioned by a hash bucket of the key, so a
-    batch reads only the buckets of the keys it touched.
-    """
-    store = kept_location(spark, name + "_events", state)
-    results = kept_location(spark, name + "_results", state)
-    touched = kept_location(spark, name + "_keys", state)
-    checkpoint = kept_location(spark, name + "_checkpoint", state)
-    cols = [f.name for f in schemas.EVENTS.fields]
-
-    result_schema = compute(spark.createDataFrame([], schemas.EVENTS)).schema
-    key_schema = T.StructType([schemas.EVENTS[key]])
-
-    bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
-    store_schema = T.StructType(list(schemas.EVENTS.fields) + [
-        T.StructField("bucket", T.IntegerType()), T.StructField("epoch", T.LongType())])
-
-    def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.select(*cols).withColumn("bucket", bucket).write.mode("overwrite").partitionBy(
-            "bucket").parquet(f"{store}/epoch={epoch_id}")
-        batch.select(key).distinct().write.mode("overwrite").parquet(f"{touched}/epoch={epoch_id}")
-        keys = spark.read.schema(key_schema).parquet(f"{touched}/epoch={epoch_id}")
-        hit = [r[0] for r in keys.select(bucket.alias("b")).distinct().collect()]
-        stored = (spark.read.schema(store_schema).option("basePath", store)
-                  .parquet(store).filter(F.col("bucket").isin(hit)).select(*cols))
-        affected = stored.join(keys, key, "left_semi")
-        compute(affected).write.mode("overwrite").parquet(f"{results}/epoch={epoch_id}")
-
-    _run(stream.writeStream.foreachBatch(on_batch), checkpoint)
-    last = (spark.read.schema(_with_epoch(key_schema)).parquet(touched)
-            .groupBy(key).agg(F.max("epoch").alias("epoch")))
-    out = spark.read.schema(_with_epoch(result_schema)).parquet(results)
-    return out.join(last, [key, "epoch"], "inner").drop("epoch")
-
-
-def stream_politeness(spark: SparkSession, stream: DataFrame, domain_info: DataFrame,
-                      state: str | None = None) -> DataFrame:
-    return keyed_recompute(spark, stream, "domain",
-                           lambda e: ev.politeness_violations(e, domain_info), "politeness", state=state)
-
-
-def stream_retry(spark: SparkSession, stream: DataFrame, state: str | None = None) -> DataFrame:
-    return keyed_recompute(spark, stream, "url", ev.retry_schedule, "retry_schedule", state=state)
-
-
-def stream_stalled(spark: SparkSession, stream: DataFrame,
-                   timeout_minutes: int = schemas.STALLED_MINUTES, state: str | None = None) -> DataFrame:
-    return keyed_recompute(spark, stream, "url",
-                           lambda e: ev.stalled_claims(e, timeout_minutes), "stalled", state=state)
