@@ -19,7 +19,7 @@ BODIES = [
         '<link rel="alternate" hreflang="de" href="/de"><link rel="stylesheet" href="/s.css">'),
     (7, '<a rel="nofollow" href="/nf">x</a><a href="/f">y</a><a rel="NoFollow" href="/both">'
         '<a href="/both">'),
-    (8, '<meta name="Robots" content="noindex, nofollow"><a href="/x">x</a>'),
+    (8, '<meta name="Robots" content="noindex,\tnofollow\n"><a href="/x">x</a>'),
     (9, '<p>no links at all</p>'),
     (10, '<a href="mailto:a@example.com">m</a><a href="https://example.org/">o</a>'
          '<a href="&#47;num&#x2F;x">n</a>'),

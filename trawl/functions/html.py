@@ -136,7 +136,7 @@ def first_base_href(clean_html: Column) -> Column:
 def robots_meta_tokens(clean_html: Column) -> Column:
     """Lower-cased, trimmed comma-separated tokens of all ``<meta name=robots>`` contents."""
     metas = F.filter(tags(clean_html, "meta"),
-                     lambda t: F.lower(F.trim(decode_entities(attr(t, "name")))) == "robots")
+                     lambda t: F.lower(trimmed(decode_entities(attr(t, "name")))) == "robots")
     tokens = F.flatten(F.transform(metas, lambda t: F.split(
         F.lower(F.coalesce(decode_entities(attr(t, "content")), F.lit(""))), ",")))
-    return F.transform(tokens, lambda x: F.trim(x))
+    return F.transform(tokens, trimmed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from trawl.jobs import params
-from trawl.operators import fetch, graph, links, recrawl
+from trawl.operators import chunks, fetch, graph, links, recrawl, revisits, traps
 from trawl.sources import tables
 
 
@@ -181,3 +181,18 @@ def duplicate_content(spark, tables_dir):
 def spa_candidates(spark, tables_dir, min_chars: int = params.SPA_MIN_CHARS):
     """Pages with much text but no anchors, likely rendered by script."""
     return recrawl.spa_candidates(tables.responses(spark, tables_dir), min_chars)
+
+
+def recrawl_budget(spark, tables_dir, budget: float | None = None):
+    """Visits a day for every stored page that keep as many pages as possible up to date."""
+    return revisits.share_visits(revisits.change_rates(tables.responses(spark, tables_dir)), budget)
+
+
+def snapshot_chunks(spark, tables_dir, state: str | None = None):
+    """Store every captured body as chunks that versions and pages share; read back what each is made of."""
+    return chunks.body_chunks(*chunks.store_bodies(spark, tables.responses(spark, tables_dir), state))
+
+
+def trap_prefixes(spark, tables_dir, min_children: int = traps.MIN_CHILDREN, max_new: float = traps.MAX_NEW_CONTENT):
+    """Site sections that yield ever more URLs but hardly any new content."""
+    return traps.trap_prefixes(tables.responses(spark, tables_dir), min_children, max_new)

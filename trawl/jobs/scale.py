@@ -41,3 +41,8 @@ LEFT JOIN region_owners r ON r.bucket = b.bucket
 def partition_depth(spark, tables_dir, workers: int = params.WORKERS):
     """Queue lengths per worker and status, with per-worker totals."""
     return scale.partition_depth(tables.frontier(spark, tables_dir), workers)
+
+
+def worker_ranges(spark, tables_dir, workers: int = params.WORKERS):
+    """A range of domain buckets for each worker, so that the busiest has as little open work as possible."""
+    return scale.worker_ranges(tables.frontier(spark, tables_dir), workers)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trawl import schemas
 from trawl.functions import urls
+from trawl.functions.html import trimmed
 from trawl.operators.fetch import is_retryable
 from trawl.operators.ranking import global_rank
 
@@ -331,10 +332,52 @@ def invalid_rows(frontier: DataFrame) -> DataFrame:
             .filter(F.size("reasons") > 0))
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of ``after`` whose URL has another ``updated_at`` in ``before``; each has a URL once."""
+    was = before.select("url", F.col("updated_at").alias("_was"))
+    return after.join(was, "url").where(~F.col("updated_at").eqNullSafe(F.col("_was"))).drop("_was")
+
+
+# ---------------------------------------------------------------- politeness ahead of time
+
+def fetch_schedule(queue: DataFrame, delays: DataFrame, as_of, default_delay_ms: int = schemas.DEFAULT_CRAWL_DELAY_MS,
+                   chunk_rows: int = 100_000) -> DataFrame:
+    """id, url, domain, position, fetch_at: the earliest start of every queued URL under its domain's delay.
+
+    The start at position i is the largest ``ready(j) + (i - j) * delay`` over all j up to i, a running
+    maximum of ``ready(j) - j * delay``.  The queue is sorted once and cut into chunks of ``chunk_rows``;
+    maxima run inside chunks, and the few of earlier chunks of a domain are carried in, so a domain
+    with much of the queue is spread over many tasks.
+    """
+    known = delays.select(F.col("domain").alias("_domain"), F.col("crawl_delay_ms").alias("_delay"))
+    rows = (queue.where(F.col("domain").isNotNull()).select("id", "url", F.lower("domain").alias("domain"), "next_fetch_at")
+            .join(known, F.col("domain") == F.col("_domain"), "left"))
+    delay = F.greatest(F.coalesce("_delay", F.lit(default_delay_ms)), F.lit(default_delay_ms)).cast("long") * 1000
+    rows = rows.select("id", "url", "domain", "next_fetch_at", delay.alias("delay"),
+                       F.unix_micros(F.greatest("next_fetch_at", ts(as_of))).alias("ready"))
+    ranked = global_rank(rows, ["domain", "next_fetch_at", "url"], "place")
+    ranked = ranked.withColumn("chunk", F.floor(F.col("place") / chunk_rows))
+    # places count from the start of the chunk, and chunks from the start of the domain, so that products stay small
+    ranked = ranked.withColumn("step", F.col("place") - F.col("chunk") * chunk_rows)
+    lead = F.col("ready") - F.col("step") * F.col("delay")
+    chunks = ranked.groupBy("domain", "chunk").agg(F.min("place").alias("first"), F.max(lead).alias("top"), F.first("delay").alias("wait"))
+    domain = Window.partitionBy("domain")
+    chunks = chunks.withColumn("start", F.min("first").over(domain))
+    shift = (F.col("chunk") * chunk_rows - F.col("start")) * F.col("wait")
+    earlier = domain.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("domain", "chunk", "start", (F.max(F.col("top") - shift).over(earlier) + shift).alias("carried"))
+    inside = Window.partitionBy("domain", "chunk").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    timed = ranked.withColumn("top", F.max(lead).over(inside)).join(chunks, ["domain", "chunk"])
+    return timed.select("id", "url", "domain", (F.col("place") - F.col("start") + 1).alias("position"),
+                        F.timestamp_micros(F.greatest("top", "carried") + F.col("step") * F.col("delay")).alias("fetch_at"))
+
+
+# ---------------------------------------------------------------- restart
+
 def clean_snapshot(frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept, quarantined): status trimmed and lower-cased; invalid statuses quarantined;
     one row per url (latest updated_at, ties smallest id)."""
-    df = frontier.withColumn("status", F.lower(F.trim("status")))
+    df = frontier.withColumn("status", F.lower(trimmed(F.col("status"))))
     valid = F.coalesce(F.col("status").isin(schemas.STATUSES), F.lit(False))
     quarantined = df.filter(~valid)
     w = Window.partitionBy("url").orderBy(F.col("updated_at").desc_nulls_last(), F.col("id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trawl.functions import html, urls
@@ -44,17 +44,24 @@ def content_changes(responses: DataFrame, cut) -> DataFrame:
     return out.withColumn("change", change)
 
 
-def recrawl_queue(responses: DataFrame, default_days: int = 7) -> DataFrame:
-    """url, captures, changes, est_interval_s, last_crawl_at, next_due, priority."""
+def change_counts(responses: DataFrame) -> DataFrame:
+    """url, captures, changes, first_crawl_at and last_crawl_at; a change is a body unlike the capture's before it."""
     df = responses.select("url", "fetched_at", "resp_id", sha256_hex(kept_body()).alias("h"))
     w = Window.partitionBy("url").orderBy("fetched_at", "resp_id")
     df = df.withColumn("_changed", (F.lag("h").over(w).isNotNull()
                                     & (F.lag("h").over(w) != F.col("h"))).cast("int"))
-    agg = df.groupBy("url").agg(F.count(F.lit(1)).alias("captures"),
-                                F.sum("_changed").cast("long").alias("changes"),
-                                F.min("fetched_at").alias("_first"),
-                                F.max("fetched_at").alias("last_crawl_at"))
-    span_s = (F.unix_micros("last_crawl_at") - F.unix_micros("_first")) / 1_000_000
+    return df.groupBy("url").agg(F.count(F.lit(1)).alias("captures"), F.sum("_changed").cast("long").alias("changes"),
+                                 F.min("fetched_at").alias("first_crawl_at"), F.max("fetched_at").alias("last_crawl_at"))
+
+
+def _span_seconds() -> Column:
+    return (F.unix_micros("last_crawl_at") - F.unix_micros("first_crawl_at")) / 1_000_000
+
+
+def recrawl_queue(responses: DataFrame, default_days: int = 7) -> DataFrame:
+    """url, captures, changes, est_interval_s, last_crawl_at, next_due, priority."""
+    agg = change_counts(responses)
+    span_s = _span_seconds()
     est = F.when(F.col("changes") > 0, span_s / F.col("changes")).cast("double")
     interval_s = F.coalesce(F.col("est_interval_s"), F.lit(float(default_days * 86400)))
     agg = agg.withColumn("est_interval_s", est)

@@ -74,3 +74,46 @@ def domain_backoff(events: DataFrame, as_of, window_hours: int = 1) -> DataFrame
     backoff = F.least(F.lit(5000) * F.pow(F.lit(3), F.col("hits") - 1), F.lit(60000)).cast("long")
     return (hits.withColumn("backoff_ms", backoff)
             .withColumn("until", plus_ms(F.col("last_hit"), F.col("backoff_ms"))))
+
+
+def balanced_ranges(loads: list[int], workers: int) -> list[tuple[int, int]]:
+    """The (first, last) places of ``workers`` neighbouring ranges with the smallest possible largest load.
+
+    A limit on the load is met by filling each range up to it.  The smallest limit that needs no more
+    ranges than there are workers is found by bisection; ranges then close early where places would run out.
+    """
+    if not 1 <= workers <= len(loads):
+        raise ValueError(f"{len(loads)} buckets cannot be split between {workers} workers")
+
+    def fill(limit: int) -> list[tuple[int, int]]:
+        ranges, first, held = [], 0, 0
+        for at, load in enumerate(loads):
+            rest_needed = workers - len(ranges) - 1            # every later worker gets a bucket too
+            if at > first and (held + load > limit or len(loads) - at <= rest_needed):
+                ranges.append((first, at - 1))
+                first, held = at, 0
+            held += load
+        return [*ranges, (first, len(loads) - 1)]
+
+    low, high = max(loads), sum(loads)
+    while low < high:
+        middle = (low + high) // 2
+        if len(fill(middle)) <= workers:
+            high = middle
+        else:
+            low = middle + 1
+    return fill(low)
+
+
+def worker_ranges(frontier: DataFrame, workers: int = 16) -> DataFrame:
+    """worker, first_bucket, last_bucket, load: a range of domain buckets for each worker.
+
+    Open work is counted per bucket in one aggregation; only these 256 counts are split on the driver.
+    """
+    open_work = frontier.where(F.col("status").isin("pending", "in_progress") & F.col("domain").isNotNull())
+    counted = open_work.groupBy(domain_bucket(F.col("domain")).alias("bucket")).count().collect()
+    loads = [0] * BUCKETS
+    for row in counted:
+        loads[row["bucket"]] = row["count"]
+    rows = [(i, first, last, sum(loads[first:last + 1])) for i, (first, last) in enumerate(balanced_ranges(loads, workers))]
+    return frontier.sparkSession.createDataFrame(rows, "worker int, first_bucket int, last_bucket int, load long")

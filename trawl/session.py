@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings every job relies on: UTC wall clock for timestamp literals and
 # date partitioning, adaptive execution for runtime skew splitting and
-# partition coalescing, and streaming state on disk instead of in executor memory.
+# partition coalescing, bounded batches for Python functions over whole
+# bodies, and streaming state on disk instead of in executor memory.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
