@@ -67,3 +67,12 @@ def test_alignment_and_ratings(spark, frame, texts, files, block_pairs):
 def test_no_rows(spark, files):
     none = token_alignment.align(spark.createDataFrame([], "doc_id long, text string"), *files)
     assert token_alignment.rate_links(none.select("doc_id", "alignment.*")).count() == 0
+
+
+def test_words_one_by_one_and_together(files):
+    """Made-up words with white space at either end; both ways to get their tokens agree."""
+    aligner = token_alignment.load(*files)
+    words = ["\n first", "second\n\t", "third  ", " fourth", "", "fifth,", "\n", "it's", "sixth"]
+    together, alone = aligner.tokens(words), aligner._spelt_tokens(words, aligner.b.library.encode(words))
+    for side in (0, 1):
+        assert together[0][side].tolist() == alone[0][side].tolist() and together[1][side].tolist() == alone[1][side].tolist()

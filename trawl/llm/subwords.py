@@ -13,6 +13,7 @@ import re
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ SPACE = "▁"
 #: Texts fall apart into these units if no piece has a space behind another character.
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Units and pairs remembered in each Python worker; both memories start anew when full.
-_REMEMBERED = 1 << 19
+_REMEMBERED = 1 << 18
 
 
 class Pieces:
@@ -144,7 +145,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", out: str = "ids
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         pieces = load(model_file)
-        return pa.array([pieces.encode(t.as_py()) for t in texts], pa.list_(pa.int32()))
+        return pa.array([np.array(pieces.encode(t.as_py()), np.int32) for t in texts], pa.list_(pa.int32()))
     return docs.withColumn(out, ids(F.col(text)))
 
 
@@ -153,6 +154,6 @@ def decode(rows: DataFrame, model_file: str, ids: str = "ids", out: str = "text"
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
         pieces = load(model_file)
-        return pa.array([None if found is None else pieces.decode(found) for found in lists.to_pylist()], pa.string())
+        return pa.array([pieces.decode(found.values.to_pylist()) if found.is_valid else None for found in lists], pa.string())
     given = F.when(F.col(ids).isNotNull(), F.col(ids))   # Spark would run a function directly inside another one twice
     return rows.withColumn(out, texts(given))

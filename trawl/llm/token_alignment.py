@@ -1,6 +1,7 @@
 """Align the tokens of two tokenizers over the same text, and rate how often two tokens meet.
 
-The tokens of both sides cover the same bytes.  Every token points to the farthest-right token of the
+Both tokenizers begin a token at a single blank between words, so texts are cut there and each distinct
+word of a batch is aligned once.  The tokens of both sides cover the same bytes.  Every token points to the farthest-right token of the
 other side that it overlaps, unless both end at the same byte.  Doubling these pointers for whole
 batches at once leads every token to the last one of its group: the smallest stretch of text that
 begins and ends at a token boundary on both sides.
@@ -9,11 +10,13 @@ begins and ends at a token boundary on both sides.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,9 @@ from trawl.llm.storage import stored
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _TOKENS = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
+_SLICE = 8 << 20   # characters of text that are aligned at a time
+#: A blank between two characters that are no white space: no token of either side crosses it.
+_WORD = re.compile(r"(?<=\S) (?=\S)")
 _WIDTH = 32   # bits of the second id in a pair
 
 
@@ -57,23 +63,68 @@ class Aligner:
         # each id behind each separator: first of all, first of a group, first of its second side, any other
         self.printed = np.array([f"{mark}{i}" for mark in ("", ";", "|", ",") for i in range(size)], object).reshape(4, size)
 
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
-        """The ids of both sides; none where either side does not spell a space and the text."""
-        if not text:
-            return [], []
-        spelt = " " + text
-        a, b = self.a.encoding.encode_ordinary(spelt), self.b.encode(text)
-        raw = spelt.encode()
-        if b"".join(map(self.a.bytes.__getitem__, a)) != raw or b"".join(map(self.b.bytes.__getitem__, b)) != raw:
-            return [], []
-        return a, b
+    def tokens(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """(ids, sizes) of both sides: the tokens of a blank and each word, and how many each word has.
+
+        Words that either side does not spell exactly have none.
+        """
+        found = self.b.library.encode(words, num_threads=1)
+        sizes = [np.zeros(0, np.int64), np.fromiter(map(len, found), np.int64, len(words))]
+        ids = [np.zeros(0, np.int64), np.fromiter(chain.from_iterable(found), np.int64, int(sizes[1].sum()))]
+        # one call for all words; where one begins with white space, which would join that before it, a new line begins
+        starts = [0, *(i for i, word in enumerate(words) if i and word[:1].strip() == ""), len(words)]
+        lines = [" " + " ".join(words[a:b]) for a, b in pairwise(starts) if a < b]
+        if lines:
+            ids[0] = np.concatenate([self.a.encoding.encode_to_numpy(line) for line in lines]).astype(np.int64)
+        raw = "".join(lines).encode()
+        if any(b"".join(map(side.bytes.__getitem__, i.tolist())) != raw for side, i in zip((self.a, self.b), ids)):
+            return self._spelt_tokens(words, found)
+        word_ends = np.cumsum(np.fromiter((len(word.encode()) + 1 for word in words), np.int64, len(words)))
+        sizes[0] = np.bincount(np.searchsorted(word_ends, np.cumsum(self.lengths[0][ids[0]])), minlength=len(words))
+        return ids, sizes
+
+    def _spelt_tokens(self, words: list[str], found: list[list[int]]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """As ``tokens``, word by word, for words of which some cannot be spelt."""
+        both = []
+        for word, b in zip(words, found):
+            a, raw = self.a.encoding.encode_ordinary(" " + word), (" " + word).encode()
+            same = b"".join(map(self.a.bytes.__getitem__, a)) == raw == b"".join(map(self.b.bytes.__getitem__, b))
+            both.append((a, b) if same else ([], []))
+        sizes = [np.array([len(ids[side]) for ids in both], np.int64) for side in (0, 1)]
+        return [np.fromiter(chain.from_iterable(ids[side] for ids in both), np.int64) for side in (0, 1)], sizes
 
     def align(self, texts: list[str | None]) -> pa.StructArray:
-        """One row for each text.  All texts of a batch lie behind each other on one line of bytes."""
-        found = [self.tokens(t) for t in texts]
-        sizes = [np.array([len(f[side]) for f in found], np.int64) for side in (0, 1)]
-        ids = [np.fromiter(chain.from_iterable(f[side] for f in found), np.int64, int(sizes[side].sum())) for side in (0, 1)]
-        del found
+        """One row for each text, put together from its words."""
+        places: dict[str, int] = {}
+        # the piece model writes blanks as U+2581 and cannot spell that character itself
+        split = [_WORD.split(t) if t and subwords.SPACE not in t else [] for t in texts]
+        words = [np.fromiter((places.setdefault(w, len(places)) for w in found), np.int64, len(found)) for found in split]
+        del split
+        known = self._align_words(list(places))
+        del places
+        sizes = np.stack([known.field(i).to_numpy() for i in range(4)])
+        groups, spelt = known.field("groups").to_pylist(), sizes[0] > 0
+        words = [w if spelt[w].all() else w[:0] for w in words]
+        totals = np.array([sizes[:, w].sum(axis=1) for w in words], np.int64).reshape(len(texts), 4).T
+        written = [";".join(map(groups.__getitem__, w.tolist())) for w in words]
+
+        pairs, times = known.field("pairs"), known.field("times").flatten().to_numpy()
+        starts, pairs = pairs.offsets.to_numpy(), pairs.flatten().to_numpy()
+        held, often = [], []
+        for w in words:
+            distinct, count = np.unique(w, return_counts=True)
+            length = starts[distinct + 1] - starts[distinct]
+            at = np.arange(length.sum()) + np.repeat(starts[distinct] - np.cumsum(length) + length, length)
+            order = np.argsort(pairs[at], kind="stable")
+            found, at = pairs[at][order], (times[at] * np.repeat(count, length))[order]
+            new = np.flatnonzero(np.diff(found, prepend=-1))
+            held.append(found[new])
+            often.append(np.add.reduceat(at, new).astype(np.int32) if len(new) else at.astype(np.int32))
+        return _rows(*map(pa.array, totals), pa.array(written, pa.string()), pa.array(held, pa.list_(pa.int64())), pa.array(often, pa.list_(pa.int32())))
+
+    def _align_words(self, texts: list[str]) -> pa.StructArray:
+        """One row for each word.  All words lie behind each other on one line of bytes."""
+        ids, sizes = self.tokens(texts)
         if not len(ids[0]):
             none = pa.array([0] * len(texts), pa.int64())
             return _rows(none, none, none, none, pa.array([""] * len(texts)), *(pa.array([[]] * len(texts), pa.list_(t)) for t in (pa.int64(), pa.int32())))
@@ -142,7 +193,12 @@ def align(docs: DataFrame, byte_level_file: str, pieces_file: str, text: str = "
     """
     @F.arrow_udf(f"struct<{_TOKENS.replace(' ', ':').replace(',:', ',')}>")
     def aligned(texts: pa.Array) -> pa.Array:
-        return load(byte_level_file, pieces_file).align(texts.to_pylist())
+        aligner, found, start = load(byte_level_file, pieces_file), [], 0
+        held = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)) // _SLICE
+        for end in [*(np.flatnonzero(np.diff(held)) + 1), len(texts)]:
+            found.append(aligner.align(texts[start:end].to_pylist()))
+            start = end
+        return pa.concat_arrays(found)
     return docs.withColumn(out, aligned(F.col(text)))
 
 
