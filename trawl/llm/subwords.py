@@ -10,7 +10,7 @@ back.  Following the table from the end of the text gives the ids backwards.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -50,14 +50,19 @@ class Pieces:
             self.bytes[i] = bytes([value])
         self.bytes[unknown] = " ⁇ ".encode()   # how the library writes an unknown character
         self.splits = not any(SPACE in name.lstrip(SPACE) for name in self.ids)
-        self.automaton = ahocorasick.Automaton()
-        for name in self.ids:
-            if self.merged(name) == [name]:      # other pieces never come out of merging
-                self.automaton.add_word(name, name)
-        self.automaton.make_automaton()
         self._units: dict[str, list[int]] = {}
         self._pairs: dict[tuple[str, str], bool] = {}
 
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds the pieces that end at each character of a text."""
+        found = ahocorasick.Automaton()
+        for name in self.ids:
+            if self.merged(name) == [name]:      # other pieces never come out of merging
+                found.add_word(name, name)
+        found.make_automaton()
+        return found
+
     def merged(self, text: str) -> list[str]:
         """The definition of the encoding, for short strings: merge the best pair until none is left."""
         parts = list(text)

@@ -26,7 +26,7 @@ from trawl.llm.storage import stored
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _TOKENS = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
-_SLICE = 8 << 20   # characters of text that are aligned at a time
+_SLICE = 2 << 20   # characters of text that are aligned at a time
 #: A blank between two characters that are no white space: no token of either side crosses it.
 _WORD = re.compile(r"(?<=\S) (?=\S)")
 _WIDTH = 32   # bits of the second id in a pair
@@ -96,10 +96,12 @@ class Aligner:
     def align(self, texts: list[str | None]) -> pa.StructArray:
         """One row for each text, put together from its words."""
         places: dict[str, int] = {}
-        # the piece model writes blanks as U+2581 and cannot spell that character itself
-        split = [_WORD.split(t) if t and subwords.SPACE not in t else [] for t in texts]
-        words = [np.fromiter((places.setdefault(w, len(places)) for w in found), np.int64, len(found)) for found in split]
-        del split
+
+        def numbered(text: str | None) -> np.ndarray:
+            # the piece model writes blanks as U+2581 and cannot spell that character itself
+            found = _WORD.split(text) if text and subwords.SPACE not in text else []
+            return np.fromiter((places.setdefault(w, len(places)) for w in found), np.int32, len(found))
+        words = list(map(numbered, texts))
         known = self._align_words(list(places))
         del places
         sizes = np.stack([known.field(i).to_numpy() for i in range(4)])
