@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Texts fall apart into these units if no piece has a space behind another character.
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-#: Units and pairs remembered in each Python worker; both memories start anew when full.
+#: Units and pairs remembered in each Python worker.  A full memory of units becomes the older one, from which
+#: units that come again return; so common words stay.
 _REMEMBERED = 1 << 18
 
 
@@ -51,6 +52,7 @@ class Pieces:
         self.bytes[unknown] = " ⁇ ".encode()   # how the library writes an unknown character
         self.splits = not any(SPACE in name.lstrip(SPACE) for name in self.ids)
         self._units: dict[str, list[int]] = {}
+        self._older_units: dict[str, list[int]] = {}
         self._pairs: dict[tuple[str, str], bool] = {}
 
     @cached_property
@@ -78,7 +80,7 @@ class Pieces:
 
     def compatible(self, left: str, right: str) -> bool:
         """Whether the encoding of the two joined pieces is these two; remembered."""
-        if len(self._pairs) >= _REMEMBERED:
+        if len(self._pairs) >= 2 * _REMEMBERED:
             self._pairs.clear()
         fits = self._pairs[left, right] = self.merged(left + right) == [left, right]
         return fits
@@ -103,12 +105,13 @@ class Pieces:
         return last
 
     def unit_ids(self, text: str) -> list[int]:
-        last, at, found = self.last_pieces(text), len(text), []
+        last, at, found, known = self.last_pieces(text), len(text), [], self.ids.get
         while at:
             piece = last[at]
             at -= len(piece)
-            if piece in self.ids:
-                found.append(self.ids[piece])
+            i = known(piece)
+            if i is not None:
+                found.append(i)
             elif self.byte_ids:
                 found.extend(self.byte_ids[b] for b in reversed(piece.encode()))
             elif not found or found[-1] != self.unknown:   # neighbouring unknown characters are one
@@ -123,11 +126,14 @@ class Pieces:
         for unit in _UNIT.findall(normal) if self.splits else [normal]:
             ids = units.get(unit)
             if ids is None:
-                if len(units) >= _REMEMBERED:
-                    units.clear()
-                ids = self.unit_ids(unit)
+                ids = self._older_units.get(unit)
+                if ids is None:
+                    ids = self.unit_ids(unit)
                 if len(unit) < 64:
                     units[unit] = ids
+                    if len(units) >= _REMEMBERED:
+                        self._older_units, self._units = units, {}
+                        units = self._units
             found += ids
         return found
 
