@@ -7,6 +7,7 @@ import pytest
 
 from trawl import schemas
 from trawl.jobs import events as jobs
+from trawl.operators import events as ev
 from trawl.sources import tables
 from trawl.streaming import jobs as streams, timers
 
@@ -82,3 +83,18 @@ def test_old_entries_leave_the_store():
     held = judge.needed(events, found, 5 * day + 1)
     assert len(held) == 21 and held[0].ts == 5 * day
     assert judge(held) == {i: f for i, f in found.items() if i >= held[0].event_id}
+
+
+def test_politeness_of_busy_domains(spark, tmp_path):
+    """Made-up claims and successes seconds apart, in two late and unordered files; one domain has a long delay."""
+    rng, rows = random.Random(2), []
+    for i in range(600):
+        domain = rng.choice(["a.example.com", "b.example.com", "c.example.com"])
+        at = START + dt.timedelta(milliseconds=rng.randrange(0, 20_000_000, 500))
+        rows.append((i, at, f"https://{domain}/{i % 7}", domain, rng.choice(["claimed", "done", "failed"]), None, 0, None, 1, at))
+    info = spark.createDataFrame([("a.example.com", None, 30_000, True, START), ("b.example.com", None, 7_200_000, True, START)], schemas.DOMAIN_INFO)
+    for i in range(2):
+        _arrive(spark, str(tmp_path), i, [*rows[i::2], *rows[:20]])
+        found = timers.stream_politeness(spark, streams.event_stream(spark, str(tmp_path)), info, str(tmp_path / "state"))
+    expected = ev.politeness_violations(spark.createDataFrame(rows, schemas.EVENTS), info).collect()
+    assert len(expected) > 60 and {tuple(r) for r in found.select(*expected[0].__fields__).collect()} == {tuple(r) for r in expected}
