@@ -96,5 +96,6 @@ def test_politeness_of_busy_domains(spark, tmp_path):
     for i in range(2):
         _arrive(spark, str(tmp_path), i, [*rows[i::2], *rows[:20]])
         found = timers.stream_politeness(spark, streams.event_stream(spark, str(tmp_path)), info, str(tmp_path / "state"))
-    expected = ev.politeness_violations(spark.createDataFrame(rows, schemas.EVENTS), info).collect()
-    assert len(expected) > 60 and {tuple(r) for r in found.select(*expected[0].__fields__).collect()} == {tuple(r) for r in expected}
+    expected = ev.politeness_violations(spark.createDataFrame(rows, schemas.EVENTS), info)
+    plain = {tuple(r) for r in expected.collect()}
+    assert len(plain) > 60 and {tuple(r) for r in found.select(expected.columns).collect()} == plain

@@ -60,7 +60,7 @@ def politeness_violations(events: DataFrame, domain_info: DataFrame,
     df = df.select("event_id", "domain", "url", "ts", "last_done",
                    F.floor(gap_us / 1000).cast("long").alias("gap_ms"), delay.alias("delay_ms"))
     return df.filter(F.col("last_done").isNotNull()
-                     & (F.unix_micros("ts") < F.unix_micros("last_done") + F.col("delay_ms") * 1000))
+                     & (F.unix_micros("ts") < F.unix_micros("last_done") + F.col("delay_ms").cast("long") * 1000))
 
 
 def window_counts(events: DataFrame, seconds: int = 30) -> DataFrame:
