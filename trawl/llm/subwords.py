@@ -165,6 +165,6 @@ def decode(rows: DataFrame, model_file: str, ids: str = "ids", out: str = "text"
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
         pieces = load(model_file)
-        return pa.array([pieces.decode(found.values.to_pylist()) if found.is_valid else None for found in lists], pa.string())
+        return pa.array([pieces.decode(found.values.to_numpy().tolist()) if found.is_valid else None for found in lists], pa.string())
     given = F.when(F.col(ids).isNotNull(), F.col(ids))   # Spark would run a function directly inside another one twice
     return rows.withColumn(out, texts(given))
