@@ -24,6 +24,9 @@ _REFERENCE = r"&(#[xX][0-9a-fA-F]+|#[0-9]+|lt|gt|quot|apos|amp);"
 # One attribute: a name and, after '=', a quoted or bare value.
 _VALUE = r"""\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]*)"""
 
+# What follows a tag's name; '>' may stand in quoted values.
+_INSIDE = r"""(?>=\s*"[^"]*"|=\s*'[^']*'|[^>=]++|=)*+"""
+
 
 def trimmed(text: Column) -> Column:
     """Text without white space of any kind at both ends."""
@@ -35,9 +38,13 @@ def strip_non_markup(html: Column) -> Column:
 
 
 def tags(clean_html: Column, name: str) -> Column:
-    """All start tags ``<name ...>`` in document order, as strings; '>' may stand in quoted values."""
-    inside = r"""(?>=\s*"[^"]*"|=\s*'[^']*'|[^>=]++|=)*+"""
-    return F.regexp_extract_all(clean_html, F.lit(rf"(?i)<{name}(?=[\s/>]){inside}>"), 0)
+    """All start tags ``<name ...>`` in document order, as strings."""
+    return F.regexp_extract_all(clean_html, F.lit(rf"(?i)<{name}(?=[\s/>]){_INSIDE}>"), 0)
+
+
+def visible_text(html: Column) -> Column:
+    """The text between the tags, references decoded; every tag, comment, script or style separates words."""
+    return decode_entities(F.regexp_replace(strip_non_markup(html), rf"<[/!?]?[a-zA-Z]{_INSIDE}>", " "))
 
 
 def _up_to(name: str) -> str:
@@ -96,10 +103,8 @@ def decode_entities(s: Column) -> Column:
             named = named.when(code == name, char)
         return F.when(code.isNotNull(), named.otherwise(_code_point_text(number)))
 
-    joined = F.aggregate(
-        F.sequence(F.lit(1), F.size(pieces)), F.lit(""),
-        lambda acc, i: F.concat(acc, F.element_at(pieces, i), F.coalesce(
-            character(F.try_element_at(codes, i)), F.lit(""))))
+    joined = F.array_join(F.zip_with(pieces, codes, lambda piece, code: F.concat(
+        piece, F.coalesce(character(code), F.lit("")))), "")
     return F.when(s.rlike(_REFERENCE), joined).otherwise(s)
 
 

@@ -11,6 +11,7 @@ from trawl.jobs import params
 from trawl.operators import fetch, frontier as fr, graph, recrawl, stats
 from trawl.operators.outcomes import classify
 from trawl.operators.links import link_graph_edges, page_links
+from trawl.plans import audit
 from trawl.plans.crawl import read_snapshot, write_snapshot
 from trawl.session import new_location
 from trawl.sources import tables
@@ -421,18 +422,8 @@ def page_clusters(spark, tables_dir):
 
 def broken_links(spark, tables_dir):
     """Links (anchors) on captured pages whose target URL was found failed or missing."""
-    edges = link_graph_edges(tables.responses(spark, tables_dir)).filter(F.col("rel") == "a")
-    f = tables.frontier(spark, tables_dir)
-    target = (f.groupBy("url")
-              .agg(F.max_by(F.struct("status", "http_status"),
-                            F.struct(F.col("updated_at"), -F.col("id"))).alias("t"))
-              .select(F.col("url").alias("_tu"), F.col("t.status").alias("target_status"),
-                      F.col("t.http_status").alias("target_http_status")))
-    df = edges.join(target, F.col("dst_url") == F.col("_tu"), "inner")
-    broken = (F.col("target_status") == "failed") | (
-        (F.col("target_status") == "done") & F.col("target_http_status").between(400, 499))
-    return df.filter(broken).select("src_url", "dst_url", "target_status",
-                                    F.col("target_http_status").cast("int"))
+    anchors = link_graph_edges(tables.responses(spark, tables_dir)).where("rel = 'a'")
+    return audit.broken_links(anchors, tables.frontier(spark, tables_dir))
 
 
 def approx_seen_filter(spark, tables_dir, p: float = 0.001):

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from trawl.jobs import params
-from trawl.operators import chunks, fetch, graph, links, recrawl, revisits, traps
+from trawl.operators import chunks, fetch, graph, links, recrawl, revisits, search, traps
+from trawl.plans.audit import site_audit as audit_site
+from trawl.plans.sitemaps import sitemap_pages
+from trawl.session import stored
 from trawl.sources import tables
 
 
@@ -196,3 +199,17 @@ def snapshot_chunks(spark, tables_dir, state: str | None = None):
 def trap_prefixes(spark, tables_dir, min_children: int = traps.MIN_CHILDREN, max_new: float = traps.MAX_NEW_CONTENT):
     """Site sections that yield ever more URLs but hardly any new content."""
     return traps.trap_prefixes(tables.responses(spark, tables_dir), min_children, max_new)
+
+
+def page_index(spark, tables_dir):
+    """Every word of the crawled pages with the pages that hold it and the weights that rank them.
+
+    The index is written in the order of its words, so that a search reads only its own part.
+    """
+    return search.write_index(search.page_index(tables.responses(spark, tables_dir)))
+
+
+def site_audit(spark, tables_dir):
+    """Broken and redirected links, orphans, duplicates, and where sitemaps and pages disagree; written as a report."""
+    listed = sitemap_pages(spark, tables.sitemap_docs(spark, tables_dir), tables.domain_info(spark, tables_dir))
+    return stored(audit_site(tables.responses(spark, tables_dir), tables.frontier(spark, tables_dir), listed), "site_audit")

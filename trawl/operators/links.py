@@ -31,6 +31,11 @@ def crawlable_pages(responses: DataFrame) -> DataFrame:
     return html_pages(responses).filter(_followable())
 
 
+def is_crawlable() -> F.Column:
+    """Whether a capture is a page as in ``crawlable_pages``; never NULL."""
+    return F.coalesce(html_gate(F.col("content_type")) & F.col("body").isNotNull() & _followable(), F.lit(False))
+
+
 def _clean(pages: DataFrame, *keep: str) -> DataFrame:
     return pages.select(*keep, html.strip_non_markup(F.col("body")).alias("_clean"))
 
@@ -142,14 +147,30 @@ def nofollow_filter(responses: DataFrame) -> DataFrame:
             .select("resp_id", "link", F.col("pos").cast("int").alias("pos"), "noindex"))
 
 
+def _parsed_captures(responses: DataFrame) -> DataFrame:
+    """resp_id, url, fetched_at and _links of every capture; _links is NULL where it is no crawlable page."""
+    return normalized_page_links(responses.withColumn("body", F.when(is_crawlable(), F.col("body"))), "fetched_at")
+
+
 def latest_page_links(responses: DataFrame) -> DataFrame:
     """url, _links of each URL whose latest capture is a crawlable page.
 
     Pages are parsed where they are read, so ranking the captures ships links and no bodies.
     """
-    crawlable = html_gate(F.col("content_type")) & _followable()
-    parsed = normalized_page_links(responses.withColumn("body", F.when(crawlable, F.col("body"))), "fetched_at")
-    return latest_capture(parsed).filter(F.col("_links").isNotNull()).select("url", "_links")
+    return latest_capture(_parsed_captures(responses)).filter(F.col("_links").isNotNull()).select("url", "_links")
+
+
+def link_versions(responses: DataFrame, cut) -> DataFrame:
+    """url, old, new: distinct links of each URL's latest capture before ``cut``, and of its latest one at all.
+
+    A capture that is no crawlable page has no links, nor has a URL without a capture.
+    """
+    order = F.struct("fetched_at", "resp_id")
+    links = F.coalesce(_kept_links(), F.array().cast("array<string>"))
+    parsed = _parsed_captures(responses).select("url", "fetched_at", "resp_id", links.alias("links"))
+    return parsed.groupBy("url").agg(
+        F.coalesce(F.max_by("links", F.when(F.col("fetched_at") < ts(cut), order)), F.array().cast("array<string>")).alias("old"),
+        F.max_by("links", order).alias("new"))
 
 
 def link_graph_edges(responses: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ executor cost at most one round.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from trawl.functions import urls as U
 from trawl.operators import fetch, frontier as fr, robots
 from trawl.operators.links import page_links
 from trawl.operators.outcomes import classify
-from trawl.session import new_location
+from trawl.session import new_location, stored
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, name: str = "frontier") -> str:
@@ -257,24 +258,27 @@ def _as_datetime(value) -> dt.datetime:
 
 # ---------------------------------------------------------------- link depth
 
+def seed_urls(seeds: DataFrame) -> DataFrame:
+    """The distinct normalised URLs of the seeds; what is no URL is left out."""
+    s = U.normalize_column(seeds.select(F.col("url").alias("_raw")), "_raw", None, "url")
+    return s.filter(F.col("url").isNotNull()).select("url").distinct()
+
+
 def bfs_depth(spark: SparkSession, seeds: DataFrame, responses: DataFrame,
               max_depth: int = schemas.MAX_DEPTH) -> DataFrame:
-    """url, depth, parent_url: minimum link depth from the seeds over the captured pages.
+    """url, depth, parent_url: minimum link depth from the seeds over the captured pages."""
+    edges = page_links(responses).select(F.col("url").alias("src"), F.col("link").alias("dst"), "pos")
+    return link_depths(seed_urls(seeds), stored(edges, "bfs_edges"), max_depth)
+
+
+def link_depths(roots: DataFrame, edges: DataFrame, max_depth: int = schemas.MAX_DEPTH) -> DataFrame:
+    """url, depth, parent_url: fewest links from ``roots`` (url) over ``edges`` (src, dst, pos).
 
     Level by level: links of the previous level's URLs, minus every URL seen at a
-    smaller level, with the smallest (parent, pos) as parent.  Edges and each
-    level are written out once, so every step is two shuffles over small inputs.
+    smaller level, with the smallest (parent, pos) as parent.  Each level is
+    written out once, so every step is two shuffles over small inputs.
     """
-    s = U.normalize_column(seeds.select(F.col("url").alias("_raw")), "_raw", None, "url")
-    level = (s.filter(F.col("url").isNotNull()).select("url").distinct()
-             .select("url", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("parent_url")))
-    edges_loc = new_location(spark, "bfs_edges")
-    page_links(responses).select(F.col("url").alias("src"), F.col("link").alias("dst"), "pos") \
-        .write.mode("overwrite").parquet(edges_loc)
-    edges = spark.read.parquet(edges_loc)
-    level_loc = new_location(spark, "bfs_level")
-    level.write.mode("overwrite").parquet(level_loc)
-    level = spark.read.parquet(level_loc)
+    level = stored(roots.select("url", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("parent_url")), "bfs_level")
     levels = [level]
     visited = level.select("url")
     for depth in range(1, max_depth + 1):
@@ -283,14 +287,9 @@ def bfs_depth(spark: SparkSession, seeds: DataFrame, responses: DataFrame,
                .groupBy(F.col("dst").alias("url"))
                .agg(F.min(F.struct("src", "pos")).alias("p"))
                .select("url", F.lit(depth).alias("depth"), F.col("p.src").alias("parent_url")))
-        loc = new_location(spark, "bfs_level")
-        nxt.write.mode("overwrite").parquet(loc)
-        level = spark.read.parquet(loc)
+        level = stored(nxt, "bfs_level")
         if level.isEmpty():
             break
         levels.append(level)
         visited = visited.unionByName(level.select("url"))
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select("url", F.col("depth").cast("int").alias("depth"), "parent_url")
+    return reduce(DataFrame.unionByName, levels).select("url", F.col("depth").cast("int").alias("depth"), "parent_url")
