@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -109,3 +110,29 @@ def quality_counts(text):
     inside = {i + k for i, r in enumerate(zip(w, w[1:], w[2:])) if runs[r] > 1 for k in range(3)}
     return (len(w), sum(map(len, w)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(inside),
             len(w) < 50 or 100 * len(inside) > 50 * len(w))
+
+
+def without_repeated_lines(docs):
+    """Text and number of dropped lines by doc_id, with templates found leaf by leaf."""
+    lines, leaves = [], defaultdict(set)
+    for i, text in docs:
+        for at, line in enumerate((text or "").split("\n")):
+            tokens = tuple("<*>" if re.search("[0-9]", w) else w for w in WORD.findall(line))
+            if tokens:
+                lines.append((i, at, tokens))
+                leaves[len(tokens), tokens[:3]].add(tokens)
+    general = {}
+    for leaf, members in leaves.items():
+        support = Counter((at, w) for m in members for at, w in enumerate(m) if at >= 3 and w != "<*>")
+        for m in members:
+            shared = sorted((support[p] for p in enumerate(m) if support[p] > 1), reverse=True)
+            needed = math.ceil(0.7 * (len(m) - 3))
+            if needed > 0 and len(shared) >= needed:
+                general[m] = leaf, tuple(p for p in enumerate(m) if support[p] >= max(2, shared[needed - 1]))
+    first = {}
+    for i, _, tokens in lines:
+        key = general.get(tokens, tokens)
+        first[key] = min(i, first.get(key, i))
+    gone = {(i, at) for i, at, tokens in lines if first[general.get(tokens, tokens)] < i}
+    return {i: (None if text is None else "\n".join(l for at, l in enumerate(text.split("\n")) if (i, at) not in gone),
+                sum(g[0] == i for g in gone)) for i, text in docs}

@@ -126,6 +126,23 @@ def test_line_templates(spark):
         1: (docs[0][1], 2, 0), 2: ("second text, also its own", 2, 1), 3: (docs[2][1], 2, 0), 4: ("\ny", 3, 1), 5: (None, 0, 0), 6: ("", 1, 0)}
 
 
+def test_line_templates_share_a_leaf(spark):
+    """Made-up lines: one place differs, also beside unlike lines of the same length and start; unique lines stay."""
+    hosts = ["alpha", "beta", "gamma", "delta"]
+    texts = ([f"status of host {h} is good now" for h in hosts] + ["status of host omega was bad yesterday", "status of host alpha is bad now"]
+             + [f"The answer is {w}" for w in ("yes", "no", "maybe")])
+    found = line_templates.drop_repeated_templates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.collect() if r["n_dropped"]} == {1, 2, 3}
+
+
+def test_line_templates_of_real_documents(frame, texts):
+    """The plain version compares the lines of each leaf in dictionaries."""
+    extra = [f"the {a} {b} cat sat on a {c} mat near {d} door" for a in ("old",) for b in ("big",) for c in ("red", "blue", "wet") for d in ("my", "your", "her")]
+    docs = texts + [(2000 + i, t) for i, t in enumerate(extra)]      # made-up lines with two variable places
+    assert {r["doc_id"]: (r["text"], r["n_dropped"]) for r in line_templates.drop_repeated_templates(
+        frame.sparkSession.createDataFrame(docs, "doc_id long, text string")).collect()} == brute.without_repeated_lines(docs)
+
+
 def test_language_on_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("length(text) > 100")
     model = language.train(docs.where("doc_id % 4 <> 2"))

@@ -1,9 +1,9 @@
 """Drop lines whose template an earlier document already has, by a log-template tree.
 
-A line's place in the tree is its number of tokens and its leading tokens.  Tokens with digits are
-variable fields from the start; other positions become variable where the lines of a leaf differ,
-as long as most positions agree.  A line goes if a document with a smaller doc_id has its template,
-so each template stays once.  All steps are DataFrame operations.
+A line's leaf in the tree is given by its number of tokens and its leading tokens.  Tokens with digits
+are variable fields from the start; other positions become variable where similar lines of a leaf differ,
+as long as most positions behind the leading tokens agree.  A leaf holds any number of templates.  A line
+goes if a document with a smaller doc_id has its template, so each template stays once.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -36,16 +36,29 @@ def _lines(docs: DataFrame) -> DataFrame:
                          F.xxhash64("tokens").alias("template"))
 
 
-def general_leaves(lines: DataFrame) -> DataFrame:
-    """Leaves with several templates that agree on at least 70 % of their positions."""
-    mixed = (lines.groupBy("leaf").agg(F.min("template").alias("a"), F.max("template").alias("b"))
-             .where("a <> b").select("leaf"))
-    positions = (lines.join(mixed, "leaf", "left_semi").select("leaf", F.posexplode(F.split("tokens", " ")).alias("at", "token"))
-                 .select("leaf", "at", F.xxhash64("token").alias("token")))   # numbers aggregate without sorting
-    fixed = positions.groupBy("leaf", "at").agg(
-        ((F.min("token") == F.max("token")) & (F.min("token") != F.xxhash64(F.lit(_ANY)))).alias("fixed"))
-    return (fixed.groupBy("leaf").agg(F.avg(F.col("fixed").cast("double")).alias("share"))
-            .where(F.col("share") >= MIN_FIXED).select("leaf", F.lit(True).alias("general")))
+def general_templates(lines: DataFrame, mixed: DataFrame) -> DataFrame:
+    """template, general: the general template of each template that has one, for the leaves of ``mixed``.
+
+    A token's support is the number of templates of its leaf that have it at its place.  Behind the
+    leading tokens, the best supported 70 % of places stay fixed, with any others supported as well as
+    the last of them; the rest becomes variable.  Templates with equal fixed places are one: they agree on at
+    least 70 % of the places, and a leaf can hold many such groups beside templates of their own.
+    """
+    behind = F.slice(F.split("tokens", " "), LEADING + 1, F.size(F.split("tokens", " ")))
+    places = (lines.join(mixed, "leaf", "left_semi").groupBy("leaf", "template").agg(F.any_value("tokens").alias("tokens"))
+              .select("leaf", "template", F.posexplode(behind).alias("at", "token"))
+              .select("template", F.xxhash64("leaf", "at", "token").alias("place"), (F.col("token") == _ANY).alias("field")))
+    places = stored(places, "places")
+    support = places.where("not field").groupBy("place").agg(F.count(F.lit(1)).alias("support")).where("support > 1")
+    # places that no other template shares are variable anyway, and only their number matters
+    sizes = places.groupBy("template").agg(F.count(F.lit(1)).alias("size"))
+    shared = (places.where("not field").join(support, "place").groupBy("template")
+              .agg(F.sort_array(F.collect_list(F.struct("support", "place")), asc=False).alias("shared")))
+    needed = F.ceil(F.col("size") * MIN_FIXED).cast("int")
+    least = F.get("shared", needed - 1)["support"]
+    fixed = F.transform(F.filter("shared", lambda p: p["support"] >= F.col("least")), lambda p: p["place"])
+    return (shared.join(sizes, "template").select("template", "shared", least.alias("least")).where("least is not null")
+            .select("template", F.xxhash64(F.sort_array(fixed)).alias("general")))
 
 
 def drop_repeated_templates(docs: DataFrame) -> DataFrame:
@@ -54,10 +67,13 @@ def drop_repeated_templates(docs: DataFrame) -> DataFrame:
     Lines without a word always stay.  Null texts stay null and have no lines.  doc_id is a key;
     rows that repeat one count as one document.  Columns of these two names are replaced.
     """
-    lines = stored(_lines(docs.select("doc_id", "text")), "lines")
-    general = stored(general_leaves(lines), "leaves")
-    keyed = (lines.join(general, "leaf", "left")
-             .select("doc_id", "pos", F.when(F.col("general"), F.col("leaf")).otherwise(F.col("template")).alias("key")))
+    parsed = _lines(docs.select("doc_id", "text"))
+    lines = stored(parsed.drop("tokens"), "lines")               # few lines need their tokens again; those are read anew
+    mixed = stored(lines.groupBy("leaf").agg(F.min("template").alias("a"), F.max("template").alias("b"))
+                   .where("a <> b").select("leaf"), "mixed_leaves")
+    general = stored(general_templates(parsed, mixed), "general_templates")
+    keyed = (lines.join(general, "template", "left")
+             .select("doc_id", "pos", F.coalesce("general", "template").alias("key")))
     first = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeated = (keyed.join(first, "key").where("doc_id > first").groupBy(F.col("doc_id").alias("_doc"))
                 .agg(F.collect_set("pos").alias("_gone")))
