@@ -151,6 +151,16 @@ def test_language_on_held_out_documents(spark, small_dir):
     assert model.predict(None) == model.predict("12 !?") == (language.UNKNOWN, 0.0)
 
 
+def test_rare_language_is_learnt(spark, small_dir):
+    """Ten documents of a made-up language among a hundred times as many others."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("length(text) > 100").select("doc_id", "text", "lang")
+    many = docs.select("*", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("copy")).select(F.col("doc_id") * 8 + F.col("copy"), "text", "lang")
+    words = random.Random(5)
+    rare = [(-i, " ".join("".join(words.choices("kqwxyz", k=4)) for _ in range(60)), "qx") for i in range(1, 16)]
+    model = language.train(many.union(spark.createDataFrame(rare[:10], many.schema)).toDF("doc_id", "text", "lang"), rows_per_language=50)
+    assert [model.predict(text)[0] for _, text, _ in rare[10:]] == ["qx"] * 5
+
+
 def test_language_model_counts_and_gain(frame, texts):
     rows = language_model.score(frame.withColumn("training", F.col("doc_id") % 5 > 0), "training", common=50).collect()
     tokens = {i: brute.WORD.findall(brute.lower_ascii(t)) + [None] for i, t in texts}

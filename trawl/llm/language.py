@@ -74,13 +74,35 @@ def fit_ftrl(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int, epoch
     return weights(slice(None))
 
 
-def train(labelled: DataFrame, sample_rows: int = 2_000) -> Model:
-    """Fit on about ``sample_rows`` whole documents of ``labelled`` (doc_id, text, lang), spread by hash.
-
-    The executors count the n-grams; only these counts, bounded by the sample, reach the driver.
+def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
+    """How many rows of ``docs`` have a text, and how many of these hold each n-gram bucket."""
+    def spread(batches):
+        rows, seen = 0, np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                held = np.zeros(BUCKETS, bool)
+                for i in range(0, len(text), _CHUNK):
+                    held[grams(text[i:i + _CHUNK])] = True
+                seen += held
+                rows += 1
+        yield pa.record_batch({"at": np.arange(-1, BUCKETS), "n": np.concatenate([[rows], seen])})
+
+    counts = (docs.where("text is not null").select("text").mapInArrow(spread, "at long, n long")
+              .groupBy("at").agg(F.sum("n").alias("n")).toArrow())             # one row for each bucket
+    total = np.zeros(BUCKETS + 1, np.int64)
+    total[counts["at"].to_numpy() + 1] = counts["n"].to_numpy()
+    return int(total[0]), total[1:]
+
+
+def train(labelled: DataFrame, rows_per_language: int = 500) -> Model:
+    """Fit on about ``rows_per_language`` whole documents of each language of ``labelled`` (doc_id, text, lang).
+
+    Documents are chosen by hash, and a language with fewer gives all it has.  Document frequencies come
+    from all rows.  Rows without a text or language are left out; empty texts teach nothing.  The executors
+    count the n-grams; only these counts, bounded by the sample, reach the driver.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    share = 1 + labelled.count() // sample_rows
+    shares = labelled.groupBy("lang").agg((1 + F.floor(F.count(F.lit(1)) / rows_per_language)).alias("share"))
 
     def counted(batches):
         for batch in batches:
@@ -88,15 +110,16 @@ def train(labelled: DataFrame, sample_rows: int = 2_000) -> Model:
             yield pa.record_batch({"lang": batch.column("lang"), "at": pa.array([f[0].astype(np.int32) for f in found], pa.list_(pa.int32())),
                                    "n": pa.array([f[1].astype(np.int32) for f in found], pa.list_(pa.int32()))})
 
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(share)) == 0).select("text", "lang")
+    sample = (labelled.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang")      # one row for each language
+              .where(F.pmod(F.xxhash64("doc_id", "text"), F.col("share")) == 0).select("text", "lang"))
     rows = sample.mapInArrow(counted, "lang string, at array<int>, n array<int>").toArrow()
     data = sorted(((lang, at.values.to_numpy(), n.values.to_numpy()) for lang, at, n in zip(
         rows["lang"].to_pylist(), rows["at"], rows["n"]) if len(at.values)), key=lambda r: (r[0], r[1].tobytes()))
     languages = sorted({r[0] for r in data})
     if not data:
         return Model([], np.zeros((BUCKETS, 0), np.float32), 1.0)
-    seen = np.bincount(np.concatenate([r[1] for r in data]), minlength=BUCKETS)
-    idf = np.log((1 + len(data)) / (1 + seen)) + 1
+    total, seen = document_frequencies(labelled)
+    idf = np.log((1 + total) / (1 + seen)) + 1
     rows = [(at, _SCALE * n / n.sum() * idf[at], languages.index(lang)) for lang, at, n in data]
     held, rest = rows[::10], [r for i, r in enumerate(rows) if i % 10]
     weights = fit_ftrl(rest or held, len(languages))
