@@ -14,6 +14,7 @@ START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 @pytest.mark.parametrize("job, table, rows", [
     (jobs.stream_domain_counts, "domain_counts", 1),
     (jobs.stream_frontier, "streamed_frontier", 12),
+    (jobs.stream_progress, "progress", 12),
 ])
 def test_small_files_are_read_together(spark, tmp_path, job, table, rows):
     """Made-up events, one in each of a dozen files."""
