@@ -1,7 +1,7 @@
 """Keyed state with event-time timers over the crawl event stream.
 
 A *judge* turns the events of one key into the rows they stand for, each with the time at which it
-becomes due.  The state of a key holds its events and the rows already written.  A row is written as
+becomes due.  The history of a key holds its events and the rows already written.  A row is written as
 ``waiting`` when it is first known, as ``due`` once event time has reached its time, and as
 ``withdrawn`` if a late event shows that it never was one.  The newest version of each row counts,
 so late, repeated and reordered events give the same table as one pass over all of them.
@@ -32,6 +32,7 @@ from trawl.streaming import jobs
 
 KEEP_DAYS = 30
 DAY = 86_400_000_000   # microseconds, like all times below
+BUCKETS = 4096         # a task holds the histories of one bucket at a time
 
 
 class Event(NamedTuple):
@@ -58,7 +59,12 @@ def _micros(value) -> int | None:
 
 @dataclass
 class TimedRows(StatefulProcessor):
-    """Applies a judge to the events of each key and writes every change of its rows."""
+    """Applies a judge to the events of each key and writes every change of its rows.
+
+    Many keys share a bucket, whose histories are read and written together: one call to the state
+    store for each of millions of keys would take longer than all judging.  A history holds a key's events,
+    its written rows, the time of its next timer and its newest time.
+    """
 
     judge: Judge
     columns: list[str]
@@ -68,50 +74,57 @@ class TimedRows(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("history", "history string")
+        self.state = handle.getValueState("histories", "histories string")
 
     def handleInputRows(self, key, rows, timerValues):
-        events, written = self._load()
+        arrived: dict[str, dict[int, Event]] = {}
         for frame in rows:
-            for row in frame[list(Event._fields)].itertuples(index=False, name=None):
-                events[int(row[0])] = Event(int(row[0]), row[1], int(row[2]), row[3], row[4], _micros(row[5]), _micros(row[6]))
-        return self._changes(events, written, timerValues)
+            for name, i, kind, ts, url, domain, number, until in frame[["key", *Event._fields]].itertuples(index=False, name=None):
+                arrived.setdefault(name, {})[int(i)] = Event(int(i), kind, int(ts), url, domain, _micros(number), _micros(until))
+        return self._changes(arrived, timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        return self._changes(*self._load(), timerValues)
+        return self._changes({}, timerValues)
 
     def close(self) -> None:
         pass
 
-    def _load(self) -> tuple[dict[int, Event], dict[int, list]]:
-        if not self.state.exists():
-            return {}, {}
-        events, written = json.loads(self.state.get()[0])
-        return {e[0]: Event(*e) for e in events}, {w[0]: w[1:] for w in written}
-
-    def _changes(self, events, written, timers):
+    def _changes(self, arrived: dict[str, dict[int, Event]], timers):
         now = max(timers.getCurrentWatermarkInMs(), 0) * 1000
-        found = self.judge(list(events.values()))
-        versions = {i: ["due" if f.due is None or f.due <= now else "waiting", *f.values] for i, f in found.items()}
-        versions |= {i: ["withdrawn", *w[1:]] for i, w in written.items() if i not in found}
-        changed = [[i, *v] for i, v in versions.items() if written.get(i) != v]
-        times = [e.ts for e in events.values()] + [f.due for f in found.values() if f.due is not None]
-        horizon = now - self.keep
-        if not times or max(times) < horizon:
-            self.state.clear()
-        else:
-            held = list(events.values())
-            if self.needed is not None:
-                held = self.needed(held, found, horizon)
-                versions = {e.event_id: versions[e.event_id] for e in held if e.event_id in versions}
-            self.state.update((json.dumps([held, [[i, *v] for i, v in versions.items()]]),))
-            waiting = [f.due for f in found.values() if f.due is not None and f.due > now]
+        histories = json.loads(self.state.get()[0]) if self.state.exists() else {}
+        due = [name for name, (_, _, timer, _) in histories.items() if timer is not None and timer <= now]
+        changed = []
+        for name in {**arrived, **dict.fromkeys(due)}:
+            events, written, *_ = histories.get(name, ([], []))
+            events = {e[0]: Event(*e) for e in events} | arrived.get(name, {})
+            rows, histories[name] = self._judged(events, {w[0]: w[1:] for w in written}, now)
+            changed += rows
+        histories = {name: h for name, h in histories.items() if h[3] >= now - self.keep}
+        if histories:
+            self.state.update((json.dumps(histories),))
+            waiting = [h[2] for h in histories.values() if h[2] is not None]
             # whole milliseconds, rounded up: a timer never fires before the row is due
-            for time in {min(waiting, default=None), max(times) + self.keep} - {None}:
+            for time in {min(waiting, default=None), max(h[3] for h in histories.values()) + self.keep} - {None}:
                 self.handle.registerTimer(-(-time // 1000) + 1)
+        else:
+            self.state.clear()
         if changed:
             yield pd.DataFrame(changed, columns=["event_id", "status", *self.columns]).astype(object)
 
+    def _judged(self, events: dict[int, Event], written: dict[int, list], now: int) -> tuple[list[list], list]:
+        """The changed rows of one key, and its new history."""
+        held = list(events.values())
+        found = self.judge(held)
+        versions = {i: ["due" if f.due is None or f.due <= now else "waiting", *f.values] for i, f in found.items()}
+        versions |= {i: ["withdrawn", *w[1:]] for i, w in written.items() if i not in found}
+        changed = [[i, *v] for i, v in versions.items() if written.get(i) != v]
+        newest = max([e.ts for e in held] + [f.due for f in found.values() if f.due is not None])
+        timer = min((f.due for f in found.values() if f.due is not None and f.due > now), default=None)
+        if self.needed is not None:
+            held = self.needed(held, found, now - self.keep)
+            versions = {e.event_id: versions[e.event_id] for e in held if e.event_id in versions}
+        return changed, [held, [[i, *v] for i, v in versions.items()], timer, newest]
+
 
 def _clocked(stream: DataFrame, kinds: list[str], time: str = "time") -> DataFrame:
     """The events of ``kinds``, with a watermark that follows ``time`` of all events.
@@ -134,7 +147,9 @@ def timed_rows(spark: SparkSession, stream: DataFrame, kinds: list[str], keys: l
     output = T.StructType(output.fields + T._parse_datatype_string(schema).fields)
     folder, checkpoint = kept_location(spark, name, state), kept_location(spark, name + "_checkpoint", state)
     spark.createDataFrame([], output).write.mode("ignore").parquet(f"{folder}/epoch=-1")   # a stream may be empty
-    rows = _clocked(stream, kinds).groupBy(*keys).transformWithStateInPandas(processor, output, "update", "eventTime")
+    keyed = _clocked(stream, kinds).withColumn("key", F.to_json(F.struct(*keys)))
+    buckets = keyed.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(BUCKETS)))
+    rows = buckets.groupBy("bucket").transformWithStateInPandas(processor, output, "update", "eventTime")
     jobs._run(rows.writeStream.outputMode("update").foreachBatch(jobs._epoch_writer(folder)), checkpoint)
     return jobs.latest_per_key(spark, folder, ["event_id"], output).where(F.col("status") != "withdrawn")
 
