@@ -5,9 +5,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from trawl.llm import collocations
+from trawl.llm.storage import stored
 
 
 def plain(rows, top, least):
@@ -64,3 +67,11 @@ def test_common_prefixes_of_weighted_pointers():
     words = np.array([[1, 1, 2, 1], [5, 5, 5, 6], [7, 8, -1, 7], [-1, 9, -1, 7]])
     found = {(tuple(words[:n, i]), count) for i, n, count in collocations.common_prefixes(words, np.array([2, 3, 4, 1]), 2, 3)}
     assert found == {((1, 5), 5), ((1, 5, 8), 3), ((1, 5, 8, 9), 3), ((2, 5), 4)}
+
+
+def test_large_rows_are_stored_few_at_a_time(spark):
+    """Made-up rows of 20 MB each: none shares its row group with more than one other."""
+    rows = spark.range(4, numPartitions=1).select("id", F.expr("transform(sequence(1, 5000000), i -> cast(hash(i, id) as int))").alias("places"))
+    files = [f.removeprefix("file://").removeprefix("file:") for f in stored(rows, "large_rows", large_rows=True).inputFiles()]
+    groups = [pq.ParquetFile(f).metadata for f in files]
+    assert max(m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)) <= 2

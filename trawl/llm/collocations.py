@@ -116,7 +116,7 @@ def count_phrases(docs: DataFrame, least: int = 30, part_pointers: int = 2_000_0
     ``words``: lang, word, id, count, and n, all words of the language.  ``phrases``: phrase (ids of its
     words in order) and count.  A task sorts about ``part_pointers`` distinct pointers.
     """
-    blocks = stored(_blocks(docs), "blocks")
+    blocks = stored(_blocks(docs), "blocks", large_rows=True)
     held = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "held")).select(
         "block", "lang", "at", F.col("held.words").alias("word"), F.col("held.counts").alias("count")).where("count > 0")
     counted = stored(held.groupBy("lang", "word").agg(F.sum("count").alias("count")), "word_counts")
