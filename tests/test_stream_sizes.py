@@ -18,6 +18,7 @@ START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
     (jobs.stream_frontier, "streamed_frontier", 12),
     (jobs.stream_progress, "progress", 12),
     (jobs.stream_dedup, "first_discoveries", 12),
+    (jobs.ingest_crawl_events, "events", 12),
 ])
 def test_small_files_are_read_together(spark, tmp_path, job, table, rows):
     """Made-up events, one in each of a dozen files."""
