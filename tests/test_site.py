@@ -73,6 +73,14 @@ def test_page_index_weights(spark):
     assert search.page_index(responses.limit(0)).isEmpty()
 
 
+def test_page_index_ships_each_url_once_for_a_letter(spark):
+    responses = spark.createDataFrame([_capture(1, "/a", "bee ant bee asp"), _capture(2, "/a", "old", hours=-1)], schemas.RESPONSES)
+    page, = search.page_words(responses).collect()
+    assert (page.size, [tuple(w) for w in page.words]) == (4, [("ant", 1), ("asp", 1), ("bee", 2)])
+    plan = search.page_index(responses)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(letter" in plan and "hashpartitioning(word" not in plan and "rangepartitioning(word" not in plan
+
+
 def test_site_audit_findings(spark):
     # A small site made up for the test.
     responses = spark.createDataFrame([
