@@ -78,3 +78,11 @@ def test_link_changes_compare_the_newest_pages_of_each_crawl(spark):
     assert sorted((r.src_url, r.dst_url, r.change) for r in got) == [
         (f"{site}/a", f"{site}/gone", "removed"), (f"{site}/a", f"{site}/new", "added"),
         (f"{site}/emptied", f"{site}/x", "removed")]
+
+
+def test_numbers_ascend_with_urls(spark):
+    edges = spark.createDataFrame([("/b", "/a", 1), ("/b", "/é", 2), ("/é", "/B", 3)], "src string, dst string, pos int")
+    nodes, links = graph.numbered(edges, spark.createDataFrame([("/seed",), ("/a",)], "url string"))
+    ids = {r.url: r.id for r in nodes.collect()}
+    assert sorted(ids, key=ids.get) == ["/B", "/a", "/b", "/seed", "/é"] and len(set(ids.values())) == 5
+    assert {(r.src, r.dst, r.pos) for r in links.collect()} == {(ids[r.src], ids[r.dst], r.pos) for r in edges.collect()}
