@@ -8,6 +8,8 @@ import pytest
 
 from trawl import schemas
 from trawl.operators import graph, links
+from trawl.plans import crawl
+from trawl.session import stored
 
 CUT = dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc)
 
@@ -86,3 +88,22 @@ def test_numbers_ascend_with_urls(spark):
     ids = {r.url: r.id for r in nodes.collect()}
     assert sorted(ids, key=ids.get) == ["/B", "/a", "/b", "/seed", "/é"] and len(set(ids.values())) == 5
     assert {(r.src, r.dst, r.pos) for r in links.collect()} == {(ids[r.src], ids[r.dst], r.pos) for r in edges.collect()}
+
+
+def test_steps_over_links_ship_numbers(spark, monkeypatch):
+    """Every step of a walk over the links reads numbers; URLs come back once at the end."""
+    written = []
+
+    def noted(df, name):
+        written.append((name, set(df.dtypes)))
+        return stored(df, name)
+
+    monkeypatch.setattr(graph, "stored", noted)
+    monkeypatch.setattr(crawl, "stored", noted)
+    edges = spark.createDataFrame([("/a", "/b", "a"), ("/b", "/a", "a"), ("/b", "/c", "a")], "src_url string, dst_url string, rel string")
+    assert graph.link_rank(edges).count() == 3
+    links = edges.selectExpr("src_url src", "dst_url dst", "0 pos")
+    depths = crawl.link_depths(spark.createDataFrame([("/a",)], "url string"), links)
+    assert {tuple(r) for r in depths.collect()} == {("/a", 0, None), ("/b", 1, "/a"), ("/c", 2, "/b")}
+    steps = [columns for name, columns in written if name in ("link_ranks", "link_rank_links", "bfs_level")]
+    assert len(steps) > 5 and all(kind != "string" for columns in steps for _, kind in columns)
