@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from trawl import schemas
 from trawl.jobs import events as jobs
 from trawl.operators.outcomes import transitions
+from trawl.plans import crawl
 from trawl.streaming.jobs import stored_frontier
 
 NOW = dt.datetime(2024, 3, 16, tzinfo=dt.timezone.utc)
@@ -84,3 +85,16 @@ def test_streamed_frontier_survives_restarts_and_late_files(spark, tables_dir, t
     expected = {url: (s, seconds(d), seconds(u), n, seconds(due), http, claims)
                 for url, (s, d, u, n, due, http, claims) in _replayed(table.to_pylist()).items()}
     assert got == expected
+
+
+def test_a_round_checks_robots_once(spark):
+    """What follows from the outcomes starts from their stored rows, not from the robots rules again."""
+    # A claim, its capture and robots rules made up for the test.
+    claimed = spark.createDataFrame([(1, SITE + "/busy", "www.example.com", "pending", 1, None, NOW, NOW, NOW, None, None, None, None, 0)],
+                                    schemas.FRONTIER)
+    captures = spark.createDataFrame([(1, SITE + "/busy", NOW, 503, None, "text/html", 10, "<p>", None)], schemas.RESPONSES)
+    rules = spark.createDataFrame([("www.example.com", "User-agent: *\nDisallow: /private", 1000, True, NOW)], schemas.DOMAIN_INFO)
+    after = crawl.round_outcomes(claimed, captures, rules, NOW)
+    row = after.first()
+    assert (row["_status"], row["_http"], row["_retry"]) == ("pending", 503, 1)
+    assert "robots_txt" not in after._jdf.queryExecution().analyzed().toString()
