@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from trawl import schemas
+from trawl.functions import html
 from trawl.operators import links
 
 PAGE = "https://www.example.com/dir/page.html"
@@ -91,3 +92,14 @@ def test_nofollow_filter(spark):
 def test_spark_plan_keeps_html_out_of_shuffles(spark):
     plan = links.extract_links(_responses(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_attribute_values_are_matched_once(spark):
+    """However often decoding names a value, the tag is searched for it once."""
+    value = html.decode_entities(html.attr(F.col("tag"), "href"))
+    # Tags made up for the test.
+    tags = {'<a href="/a?b=1&amp;c=2">': "/a?b=1&c=2", "<a href='/it\"s'>": '/it"s', "<a class=x href=/plain>": "/plain",
+            '<a href="">': "", "<a href>": "", '<a href="/open>': "", "<a name=href>": None}
+    found = spark.createDataFrame([(t,) for t in tags], "tag string").select("tag", value.alias("v")).collect()
+    assert {r.tag: r.v for r in found} == tags
+    assert str(value).count("regexp_extract(") == 1
