@@ -135,6 +135,15 @@ def test_line_templates_share_a_leaf(spark):
     assert {r["doc_id"] for r in found.collect() if r["n_dropped"]} == {1, 2, 3}
 
 
+def test_lines_of_other_leaves_are_not_shipped(spark):
+    """All lines of the leaves asked for stay, hardly any other does, and the lines themselves are not shuffled."""
+    lines = spark.range(50_000).select("id", F.xxhash64("id").alias("leaf"))
+    kept = line_templates._probably_in(lines, lines.where("id % 7 = 0").select("leaf"))
+    ids = [r["id"] for r in kept.select("id").collect()]
+    assert set(range(0, 50_000, 7)) <= set(ids) and len(ids) == len(set(ids)) < 7_243
+    assert kept.select(F.spark_partition_id()).distinct().count() == lines.rdd.getNumPartitions()
+
+
 def test_line_templates_of_real_documents(frame, texts):
     """The plain version compares the lines of each leaf in dictionaries."""
     extra = [f"the {a} {b} cat sat on a {c} mat near {d} door" for a in ("old",) for b in ("big",) for c in ("red", "blue", "wet") for d in ("my", "your", "her")]

@@ -18,6 +18,8 @@ from trawl.llm.storage import stored
 from trawl.llm.words import SPACES, WORD
 
 LEADING, MIN_FIXED = 3, 0.7
+#: Bits that mark leaves, in rows of 4 KB: 4 MB in all, however many leaves there are.
+_MARKS, _ROW_BITS = 1 << 25, 15
 _ANY = "<*>"
 #: A token with a digit.  It can only start behind white space, so long tokens are read once.
 _FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
@@ -36,6 +38,20 @@ def _lines(docs: DataFrame) -> DataFrame:
                          F.xxhash64("tokens").alias("template"))
 
 
+def _probably_in(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """``lines`` without most of those outside ``leaves``; none inside is lost.
+
+    Each leaf marks one bit, and all bits go to every task, so lines are told apart before their text is shipped.
+    """
+    mark = F.col("leaf").bitwiseAND(F.lit(_MARKS - 1))
+    row, bit = F.shiftright(mark, _ROW_BITS), mark.bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    marks = (leaves.select(row.alias("row"), bit.alias("bit")).repartition("row")
+             .groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return lines.join(F.broadcast(marks), (row == F.col("row")) & marked, "left_semi")
+
+
 def general_templates(lines: DataFrame, mixed: DataFrame) -> DataFrame:
     """template, general: the general template of each template that has one, for the leaves of ``mixed``.
 
@@ -45,7 +61,7 @@ def general_templates(lines: DataFrame, mixed: DataFrame) -> DataFrame:
     least 70 % of the places, and a leaf can hold many such groups beside templates of their own.
     """
     behind = F.slice(F.split("tokens", " "), LEADING + 1, F.size(F.split("tokens", " ")))
-    places = (lines.join(mixed, "leaf", "left_semi").groupBy("leaf", "template").agg(F.any_value("tokens").alias("tokens"))
+    places = (_probably_in(lines, mixed).join(mixed, "leaf", "left_semi").groupBy("leaf", "template").agg(F.any_value("tokens").alias("tokens"))
               .select("leaf", "template", F.posexplode(behind).alias("at", "token"))
               .select("template", F.xxhash64("leaf", "at", "token").alias("place"), (F.col("token") == _ANY).alias("field")))
     places = stored(places, "places")
